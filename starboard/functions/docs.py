@@ -31,6 +31,19 @@ def strip_outer_space(c) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
+def single_object(doc: Column) -> Column:
+    """The line parsed as a VARIANT when it is exactly one JSON object, else null.
+
+    The parser stops after the first complete value and ignores what follows,
+    so the line is parsed inside brackets: ``[<line>]`` is a one-element array
+    only when the line is one value with nothing after it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_outer_space(doc), F.lit("]")))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    first = F.element_at(items, 1)
+    return F.when((F.size(items) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
 def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
@@ -74,12 +87,7 @@ def parse_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     ``malformed``, ``missing_id``, ``missing_asin``, ``missing_time``. Malformed
     lines get null fields. The input columns are kept.
     """
-    text = strip_outer_space(doc_col)
-    parsed = F.try_parse_json(text)
-    # A parser may accept trailing text after the object; one JSON object ends in '}'.
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT") & text.endswith("}")
-    v = F.when(is_object, parsed)
-    out = docs.withColumn("__v", v)
+    out = docs.withColumn("__v", single_object(F.col(doc_col)))
     vcol = F.col("__v")
     out = out.withColumns({name: _typed(vcol, name) for name in REVIEW_FIELDS})
     reason = (F.when(vcol.isNull(), F.lit("malformed"))

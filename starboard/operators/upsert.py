@@ -26,13 +26,14 @@ def check_unique_keys(batch: DataFrame, key: str) -> DataFrame:
     return batch.join(bad.select(key), key, "left_semi")
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: str, check: bool = True) -> DataFrame:
     """Rows of ``target`` whose key is not in ``batch``, plus every ``batch`` row.
 
     Matched rows are replaced whole (nulls included); ``batch`` must have one
-    row per non-null key.
+    row per non-null key, which is checked unless ``check`` is False (for a
+    batch that is keyed by construction, such as the output of a ``groupBy``).
     """
-    checked = check_unique_keys(batch, key).select(*target.columns)
+    checked = (check_unique_keys(batch, key) if check else batch).select(*target.columns)
     kept = target.join(checked.select(key), key, "left_anti")
     return kept.unionByName(checked)
 

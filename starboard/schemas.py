@@ -69,3 +69,19 @@ BOARD_FIELDS = [f.name for f in BOARD_SCHEMA.fields]
 
 # Per-product statistics names.
 STAT_FIELDS = ["avg_note", "user_number", "oldest_note", "latest_note"]
+
+# A published top-15 result, worst first.
+TOP_SCHEMA = T.StructType([
+    T.StructField("position", T.IntegerType()),
+    T.StructField("game_id", T.LongType()),
+    T.StructField("avg_note", T.DoubleType()),
+    T.StructField("user_number", T.LongType()),
+    T.StructField("oldest_note", T.LongType()),
+    T.StructField("latest_note", T.LongType()),
+])
+TOP_FIELDS = [f.name for f in TOP_SCHEMA.fields]
+
+# Top-15 results of many run dates, with the product key.
+DATED_TOP_SCHEMA = T.StructType(
+    [T.StructField("as_of", T.DateType())] + TOP_SCHEMA.fields[:2]
+    + [T.StructField("asin", T.StringType())] + TOP_SCHEMA.fields[2:])

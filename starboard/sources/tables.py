@@ -69,15 +69,28 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, root: str, name: str, allow_empty: bool = True) -> DataFrame:
+def has_version(spark: SparkSession, root: str, name: str, version: str) -> bool:
+    """Whether ``version`` of the table has been committed."""
+    commits = _commits(spark, root, name)
+    return commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0
+
+
+def write_table(df: DataFrame, root: str, name: str, allow_empty: bool = True,
+                version: str | None = None) -> DataFrame:
     """Write ``df`` as the table's new version and commit it; return the table as read back.
 
     The previous version stays current if the write fails, if a check inside
     ``df`` raises, or if the result is empty while ``allow_empty`` is False.
+    ``version`` names the version (it must sort after every earlier one); a
+    version already committed is not written again, so a replayed step is a
+    no-op. Without it the version is named from the clock.
     """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_path(root, name)}/v-{version}"
+    if version is not None and has_version(spark, root, name, version):
+        return read_table(spark, root, name)
+    version = version or f"{time.time_ns():020d}"
+    # Every attempt writes a fresh folder; only the commit record makes it current.
+    path = f"{table_path(root, name)}/v-{version}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     if not allow_empty and written.limit(1).count() == 0:
@@ -86,7 +99,7 @@ def write_table(df: DataFrame, root: str, name: str, allow_empty: bool = True) -
         [(version, path, None)], _COMMIT_SCHEMA).withColumn(
         "committed_at", F.current_timestamp())
     record.coalesce(1).write.mode("errorifexists").parquet(
-        f"{table_path(root, name)}/_commits/{version}")
+        f"{table_path(root, name)}/_commits/{version}-{uuid.uuid4().hex[:8]}")
     return read_table(spark, root, name)
 
 
@@ -113,3 +126,50 @@ def load_with_count(df: DataFrame, root: str, name: str) -> DataFrame:
     if offered != loaded:
         raise LoadMismatch(f"{name}: loaded {loaded} of {offered} rows")
     return report
+
+
+_APPEND_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+def _appends(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    try:
+        return (spark.read.schema(_APPEND_SCHEMA).option("recursiveFileLookup", "true")
+                .parquet(f"{table_path(root, name)}/_batches"))
+    except AnalysisException:
+        return None
+
+
+def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> bool:
+    """Append ``df`` to an append-only table as batch ``batch_id``, exactly once.
+
+    Returns False (writing nothing) when the batch id is already committed.
+    """
+    spark = df.sparkSession
+    done = _appends(spark, root, name)
+    if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        return False
+    tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_path(root, name)}/b-{tag}"
+    df.write.mode("errorifexists").parquet(path)
+    record = spark.createDataFrame([(batch_id, path, None)], _APPEND_SCHEMA).withColumn(
+        "committed_at", F.current_timestamp())
+    record.coalesce(1).write.mode("errorifexists").parquet(
+        f"{table_path(root, name)}/_batches/{tag}")
+    return True
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Every committed batch of an append-only table (one attempt per batch id)."""
+    done = _appends(spark, root, name)
+    if done is None:
+        return spark.createDataFrame([], schema)
+    # One path per committed batch: as many as batches, read on the driver.
+    paths = [r["path"] for r in done.groupBy("batch_id").agg(F.min("path").alias("path"))
+             .collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
