@@ -39,6 +39,11 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# The reader reports a quoted empty field as this marker (an unquoted empty field
+# is null); string columns then turn it back into the empty string. Without it
+# both would read as null.
+EMPTY_MARKER = "\u0000empty\u0000"
+
 
 class HeaderMismatch(ValueError):
     """A staged file's header lacks a declared column."""
@@ -70,9 +75,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise HeaderMismatch(f"header {header} lacks declared columns {missing}")
     in_file_order = T.StructType([
         declared.get(n, T.StructField(n, T.StringType())) for n in header])
-    df = (spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false")
-          .schema(in_file_order).csv(path))
-    return df.select(*[f.name for f in schema.fields])
+    df = (spark.read.options(**CSV_READ_OPTIONS).option("emptyValue", EMPTY_MARKER)
+          .option("enforceSchema", "false").schema(in_file_order).csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> DataFrame:

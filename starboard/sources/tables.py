@@ -39,7 +39,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _commits(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    if not path_exists(spark, f"{table_path(root, name)}/_commits"):
+        return None
     try:
         return (spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                 .parquet(f"{table_path(root, name)}/_commits"))
@@ -136,6 +145,8 @@ _APPEND_SCHEMA = T.StructType([
 
 
 def _appends(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    if not path_exists(spark, f"{table_path(root, name)}/_batches"):
+        return None
     try:
         return (spark.read.schema(_APPEND_SCHEMA).option("recursiveFileLookup", "true")
                 .parquet(f"{table_path(root, name)}/_batches"))
