@@ -1,0 +1,35 @@
+"""Every job that has a DuckDB statement returns exactly that statement's rows."""
+
+from __future__ import annotations
+
+import pytest
+from compare import compare, duckdb_over
+from jobs import JOBS
+
+from starboard.plans.sql import reference_sql, reference_sql_all
+
+NAMES = sorted(reference_sql_all())
+
+# Jobs whose input must not hold a null asin or review time (the odd tables do).
+FAILS_ON_ODD = {"first_load", "load_staged_csv", "scan_csv_typed", "load_truncate",
+                "conform_schema", "daily_top15", "sort_asc", "publish_snapshot",
+                "upsert_by_key", "daily_upsert_board", "board_changes",
+                "trailing_window_summary", "refresh_leaderboard"}
+
+
+def test_every_statement_has_a_job():
+    assert set(NAMES) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, sf001, name):
+    ok, msg = compare(duckdb_over(sf001), reference_sql(name), JOBS[name](spark, sf001))
+    assert ok, msg
+
+
+@pytest.mark.parametrize("name", [n for n in NAMES if n not in FAILS_ON_ODD
+                                  and n not in ("project_keep", "backfill_top15_by_run",
+                                                "board_replay")])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    ok, msg = compare(duckdb_over(odd), reference_sql(name), JOBS[name](spark, odd))
+    assert ok, msg
