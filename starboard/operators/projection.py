@@ -38,17 +38,18 @@ def cast_long(df: DataFrame, names: list[str]) -> DataFrame:
 def require_not_null(df: DataFrame, names: list[str], what: str = "row") -> DataFrame:
     """Fail the job when a named column holds a null.
 
-    The check is a filter, so it cannot be pruned away when the column is not
-    used downstream, and it stays inside generated code.
+    Each named column is replaced by itself guarded with ``raise_error``. A
+    separate filter would not do: a later ``IS NOT NULL`` test on the same
+    column may be evaluated first and drop the row before the check sees it,
+    whereas any later use of the guarded value evaluates the guard. The columns
+    must be used downstream (they are keys, times or output columns here), or
+    column pruning removes the guard with them.
     """
-    if not names:
-        return df
-    failing = None
-    for n in names:
-        cond = F.when(F.col(n).isNull(),
-                      F.raise_error(F.lit(f"{what}: required column {n} is null")))
-        failing = cond if failing is None else F.coalesce(failing, cond)
-    return df.where(failing.isNull())
+    return df.withColumns({
+        n: F.when(F.col(n).isNull(),
+                  F.raise_error(F.lit(f"{what}: required column {n} is null")))
+        .otherwise(F.col(n))
+        for n in names})
 
 
 def conform(df: DataFrame, columns=WAREHOUSE_COLUMNS) -> DataFrame:

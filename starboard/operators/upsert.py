@@ -23,7 +23,10 @@ def check_unique_keys(batch: DataFrame, key: str) -> DataFrame:
                   .when(F.col("__n") > 1,
                         F.raise_error(F.concat(F.lit(f"batch repeats {key} "), F.col(key))))
                   .isNull()))
-    return batch.join(bad.select(key), key, "left_semi")
+    guard = bad.select(F.col(key).alias("__key"))
+    # Null-safe equality: an ordinary equi-join would let the optimizer filter
+    # null keys out below the check, and the null key would never raise.
+    return batch.join(guard, batch[key].eqNullSafe(guard["__key"]), "left_semi")
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, check: bool = True) -> DataFrame:
