@@ -31,17 +31,20 @@ def strip_outer_space(c) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
-def single_object(doc: Column) -> Column:
-    """The line parsed as a VARIANT when it is exactly one JSON object, else null.
+def with_single_object(df: DataFrame, doc_col: str = "doc", name: str = "__v") -> DataFrame:
+    """Add ``name``: the line parsed as a VARIANT when it is exactly one JSON object.
 
     The parser stops after the first complete value and ignores what follows,
     so the line is parsed inside brackets: ``[<line>]`` is a one-element array
-    only when the line is one value with nothing after it.
+    only when the line is one value with nothing after it. The parse is its own
+    projection, referenced several times by the next one, so the optimizer
+    keeps it evaluated once per line.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_outer_space(doc), F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.element_at(items, 1)
-    return F.when((F.size(items) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_outer_space(doc_col), F.lit("]")))
+    staged = df.withColumn("__items", F.try_variant_get(wrapped, "$", "array<variant>"))
+    first = F.element_at(F.col("__items"), 1)
+    is_object = (F.size("__items") == 1) & F.schema_of_variant(first).startswith("OBJECT")
+    return staged.withColumn(name, F.when(is_object, first)).drop("__items")
 
 
 def _field(v: Column, name: str) -> Column:
@@ -86,15 +89,21 @@ def parse_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     ``reason`` is null for a valid line, else the first failing check of
     ``malformed``, ``missing_id``, ``missing_asin``, ``missing_time``. Malformed
     lines get null fields. The input columns are kept.
+
+    The typed fields are produced by one generator over the parsed value, so a
+    later filter on ``reason`` or on a field stays above it instead of being
+    pushed down and re-evaluating the parse for every field it mentions.
     """
-    out = docs.withColumn("__v", single_object(F.col(doc_col)))
-    vcol = F.col("__v")
-    out = out.withColumns({name: _typed(vcol, name) for name in REVIEW_FIELDS})
-    reason = (F.when(vcol.isNull(), F.lit("malformed"))
+    parsed = with_single_object(docs, doc_col, "__v")
+    v = F.col("__v")
+    fields = F.struct(*[_typed(v, n).alias(n) for n in REVIEW_FIELDS],
+                      v.isNull().alias("__malformed"))
+    out = parsed.select(*docs.columns, F.inline(F.array(fields)))
+    reason = (F.when(F.col("__malformed"), F.lit("malformed"))
               .when(F.col("_id").isNull(), F.lit("missing_id"))
               .when(F.col("asin").isNull() | (F.col("asin") == ""), F.lit("missing_asin"))
               .when(F.col("unixReviewTime").isNull(), F.lit("missing_time")))
-    return out.withColumn("reason", reason).drop("__v")
+    return out.withColumn("reason", reason).drop("__malformed")
 
 
 def json_kind(v: Column) -> Column:

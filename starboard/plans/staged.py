@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import DEFAULT_MONTHS, months_back, review_day, utc_date
-from starboard.functions.docs import json_kind, parse_docs, single_object
+from starboard.functions.docs import json_kind, parse_docs, with_single_object
 from starboard.operators import stats
 from starboard.operators.upsert import latest_per_key, upsert
 from starboard.plans import inputs
@@ -161,8 +161,8 @@ def review_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_sparse_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The union of top-level keys over staged objects: how many lines have each,
     how many hold null, and the JSON types of its other values."""
-    docs = inputs.review_docs(spark, data_dir)
-    entries = F.try_variant_get(single_object(F.col("doc")), "$", "map<string,variant>")
+    docs = with_single_object(inputs.review_docs(spark, data_dir).select("doc"), "doc", "__v")
+    entries = F.try_variant_get(F.col("__v"), "$", "map<string,variant>")
     pairs = docs.select(F.explode(entries).alias("field", "value"))
     kinds = pairs.select("field", json_kind(F.col("value")).alias("kind"))
     return kinds.groupBy("field").agg(
