@@ -22,8 +22,17 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged JSON lines ``review_docs``."""
-    return read_review_docs(spark, table_file(data_dir, "review_docs"))
+    """Staged JSON lines ``review_docs``, spread over the cluster if the scan is narrow.
+
+    Parsing costs far more than reading, so a staged file that Spark can only
+    read as a few splits (one row group) is dealt out round-robin to every core
+    first. A scan that already has enough splits is left alone.
+    """
+    docs = read_review_docs(spark, table_file(data_dir, "review_docs"))
+    cores = spark.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        docs = docs.repartition(cores)
+    return docs
 
 
 def board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,16 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     return parse_docs(docs).select(*PARSED_COLUMNS, "doc")
 
 
+def staged_lines(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Parse the staged lines once and keep them as the work table ``parsed_lines``.
+
+    Jobs that use the parsed lines more than once read this table instead of
+    parsing again; it also cuts the lineage before the joins that follow.
+    """
+    return tables.write_table(parsed_lines(inputs.review_docs(spark, data_dir)), root,
+                              "parsed_lines")
+
+
 def valid_reviews(parsed: DataFrame) -> DataFrame:
     """Valid lines only, with their delivery stamps."""
     return parsed.where(F.col("reason").isNull())
@@ -134,8 +144,7 @@ def ingest_review_docs(spark: SparkSession, data_dir: str, out_root: str | None
     """Parse every staged line; valid rows go to ``staging``, bad lines with their
     reason to ``quarantine``. Returns every parsed line."""
     root = inputs.output_root(spark, "ingest_review_docs", out_root)
-    parsed = tables.write_table(parsed_lines(inputs.review_docs(spark, data_dir)), root,
-                                "parsed_lines")
+    parsed = staged_lines(spark, data_dir, root)
     tables.write_table(valid_reviews(parsed).select(*PARSED_COLUMNS), root, "staging")
     tables.write_table(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                        root, "quarantine")
@@ -177,7 +186,7 @@ def merge_review_docs(spark: SparkSession, data_dir: str, out_root: str | None =
     """Validate staged lines, quarantine bad ones, and merge the latest delivery per
     ``_id`` into the collection table."""
     root = inputs.output_root(spark, "merge_review_docs", out_root)
-    parsed = parsed_lines(inputs.review_docs(spark, data_dir))
+    parsed = staged_lines(spark, data_dir, root)
     tables.write_table(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                        root, "quarantine")
     collection = (tables.read_table(spark, root, "collection")
@@ -230,19 +239,21 @@ def restate_late_runs(spark: SparkSession, data_dir: str, out_root: str | None =
     """Recompute the top 15 of every daily run date that missed late staged reviews,
     over the collection after the merge, and republish their snapshots."""
     root = inputs.output_root(spark, "restate_late_runs", out_root)
-    parsed = parse_docs(inputs.review_docs(spark, data_dir))
-    valid = valid_reviews(parsed)
+    valid = valid_reviews(staged_lines(spark, data_dir, root))
     run_dates = daily_run_dates(inputs.dag_runs(spark, data_dir))
     bounds = missed_run_bounds(valid, run_dates)
-    merged = merge_into_collection(inputs.reviews(spark, data_dir), valid)
     if bounds is None:
         affected = run_dates.limit(0)
     else:
-        affected = affected_run_dates(bounds, run_dates)
+        # One row per affected run date: a small table, kept so that it is
+        # computed once for the ranking below.
+        affected = tables.write_table(affected_run_dates(bounds, run_dates), root,
+                                      "affected_dates")
+    merged = merge_into_collection(inputs.reviews(spark, data_dir), valid)
     restated = top_k_for_dates(stats.daily_partials(merged), affected)
     written = tables.write_table(restated, root, "restated_top15")
-    # One job writes every restated snapshot, one folder per run date.
-    (written.drop("asin").write.mode("overwrite").partitionBy("as_of")
+    # One job writes every restated snapshot, one folder (and one file) per run date.
+    (written.drop("asin").repartition("as_of").write.mode("overwrite").partitionBy("as_of")
      .options(**files.CSV_WRITE_OPTIONS).csv(f"{root}/daily_update_restated"))
     return written
 
@@ -257,7 +268,7 @@ def refresh_product_summary(spark: SparkSession, data_dir: str, out_root: str |
         summary = tables.read_table(spark, root, "product_summary")
     else:
         summary = tables.write_table(stats.product_summary(reviews), root, "product_summary")
-    valid = valid_reviews(parse_docs(inputs.review_docs(spark, data_dir)))
+    valid = valid_reviews(staged_lines(spark, data_dir, root))
     winners = latest_deliveries(valid).select(*REVIEW_FIELDS)
     merged = upsert(reviews.select(*REVIEW_FIELDS), winners, "_id", check=False)
     # Products touched: those of the replaced rows and those of the new lines.

@@ -1,13 +1,19 @@
 """Tables with safe replacement on plain Parquet folders.
 
-A table is a folder holding immutable versions ``v-<stamp>/`` and a commit log
-``_commits/``. A write goes to a fresh version folder; only once Spark has
-committed that job (and the new rows passed every check, which run lazily while
-writing) is a one-row commit record added naming it. Readers take the latest
-committed version, so a failed or rejected write leaves the previous table
-readable and unchanged, and a table can be read while its next version is
-written (an upsert reads the old version and writes the new one). Single
-writer per table is assumed.
+A table is a folder holding immutable versions ``v-<version>-<tag>/`` and a
+commit log ``_commits/``. A write goes to a fresh version folder; only once
+Spark has committed that job (and the new rows passed every check, which run
+lazily while writing) is an empty marker named after the folder added to the
+log. Readers take the latest committed version, so a failed or rejected write
+leaves the previous table readable and unchanged, and a table can be read
+while its next version is written (an upsert reads the old version and writes
+the new one). Single writer per table is assumed.
+
+Append-only tables (one part per micro-batch) keep the same kind of log under
+``_batches/``, one marker per committed batch id.
+
+The logs are read and written through the path's Hadoop file system, so
+keeping them costs no Spark job.
 """
 
 from __future__ import annotations
@@ -15,17 +21,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
 
 class EmptyReplacement(ValueError):
     """A replacement would leave the table empty and that was not asked for."""
@@ -39,36 +38,50 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the path's own file system."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own file system."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the markers in a log folder (none if it does not exist)."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def _commits(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    if not path_exists(spark, f"{table_path(root, name)}/_commits"):
-        return None
-    try:
-        return (spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                .parquet(f"{table_path(root, name)}/_commits"))
-    except AnalysisException:
-        return None
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    fs, hpath = _fs(spark, f"{folder}/{name}")
+    fs.create(hpath, False).close()
+
+
+def _committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    return _markers(spark, f"{table_path(root, name)}/_commits")
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the latest committed version, or None if the table does not exist."""
-    commits = _commits(spark, root, name)
-    if commits is None:
-        return None
-    row = commits.orderBy(F.desc("version")).select("path").first()
-    return row[0] if row else None
+    done = _committed_versions(spark, root, name)
+    return f"{table_path(root, name)}/{done[-1]}" if done else None
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return current_version(spark, root, name) is not None
 
 
+def has_version(spark: SparkSession, root: str, name: str, version: str) -> bool:
+    """Whether ``version`` of the table has been committed."""
+    return any(m.startswith(f"v-{version}-") for m in _committed_versions(spark, root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
                ) -> DataFrame:
     path = current_version(spark, root, name)
@@ -78,12 +91,6 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(path)
 
 
-def has_version(spark: SparkSession, root: str, name: str, version: str) -> bool:
-    """Whether ``version`` of the table has been committed."""
-    commits = _commits(spark, root, name)
-    return commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0
-
-
 def write_table(df: DataFrame, root: str, name: str, allow_empty: bool = True,
                 version: str | None = None) -> DataFrame:
     """Write ``df`` as the table's new version and commit it; return the table as read back.
@@ -98,18 +105,18 @@ def write_table(df: DataFrame, root: str, name: str, allow_empty: bool = True,
     if version is not None and has_version(spark, root, name, version):
         return read_table(spark, root, name)
     version = version or f"{time.time_ns():020d}"
-    # Every attempt writes a fresh folder; only the commit record makes it current.
-    path = f"{table_path(root, name)}/v-{version}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    if not allow_empty and written.limit(1).count() == 0:
-        raise EmptyReplacement(f"refusing to replace table {name} with no rows")
-    record = spark.createDataFrame(
-        [(version, path, None)], _COMMIT_SCHEMA).withColumn(
-        "committed_at", F.current_timestamp())
-    record.coalesce(1).write.mode("errorifexists").parquet(
-        f"{table_path(root, name)}/_commits/{version}-{uuid.uuid4().hex[:8]}")
-    return read_table(spark, root, name)
+    # Every attempt writes a fresh folder; only the marker makes it current.
+    folder = f"v-{version}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_path(root, name)}/{folder}"
+    if allow_empty:
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        rows = Observation(f"rows_{name}")
+        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        if int(rows.get["n"]) == 0:
+            raise EmptyReplacement(f"refusing to replace table {name} with no rows")
+    _mark(spark, f"{table_path(root, name)}/_commits", folder)
+    return spark.read.parquet(path)
 
 
 def load_truncate(df: DataFrame, root: str, name: str, allow_empty: bool = False) -> DataFrame:
@@ -137,50 +144,28 @@ def load_with_count(df: DataFrame, root: str, name: str) -> DataFrame:
     return report
 
 
-_APPEND_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
-
-def _appends(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    if not path_exists(spark, f"{table_path(root, name)}/_batches"):
-        return None
-    try:
-        return (spark.read.schema(_APPEND_SCHEMA).option("recursiveFileLookup", "true")
-                .parquet(f"{table_path(root, name)}/_batches"))
-    except AnalysisException:
-        return None
-
-
 def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> bool:
     """Append ``df`` to an append-only table as batch ``batch_id``, exactly once.
 
     Returns False (writing nothing) when the batch id is already committed.
     """
     spark = df.sparkSession
-    done = _appends(spark, root, name)
-    if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    log = f"{table_path(root, name)}/_batches"
+    prefix = f"b-{batch_id:012d}-"
+    if any(m.startswith(prefix) for m in _markers(spark, log)):
         return False
-    tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_path(root, name)}/b-{tag}"
-    df.write.mode("errorifexists").parquet(path)
-    record = spark.createDataFrame([(batch_id, path, None)], _APPEND_SCHEMA).withColumn(
-        "committed_at", F.current_timestamp())
-    record.coalesce(1).write.mode("errorifexists").parquet(
-        f"{table_path(root, name)}/_batches/{tag}")
+    folder = f"{prefix}{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{table_path(root, name)}/{folder}")
+    _mark(spark, log, folder)
     return True
 
 
 def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """Every committed batch of an append-only table (one attempt per batch id)."""
-    done = _appends(spark, root, name)
-    if done is None:
-        return spark.createDataFrame([], schema)
-    # One path per committed batch: as many as batches, read on the driver.
-    paths = [r["path"] for r in done.groupBy("batch_id").agg(F.min("path").alias("path"))
-             .collect()]
-    if not paths:
+    first = {}
+    for marker in _markers(spark, f"{table_path(root, name)}/_batches"):
+        first.setdefault(marker[:15], marker)
+    if not first:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(
+        *[f"{table_path(root, name)}/{m}" for m in sorted(first.values())])
