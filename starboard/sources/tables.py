@@ -119,6 +119,17 @@ def write_table(df: DataFrame, root: str, name: str, allow_empty: bool = True,
     return spark.read.parquet(path)
 
 
+def create_empty_table(spark: SparkSession, root: str, name: str, schema: T.StructType
+                       ) -> DataFrame:
+    """Create the table with ``schema`` and no rows, unless it exists; return it.
+
+    An existing table is left as it is, so creating twice is harmless.
+    """
+    if table_exists(spark, root, name):
+        return read_table(spark, root, name, schema)
+    return write_table(spark.createDataFrame([], schema), root, name)
+
+
 def load_truncate(df: DataFrame, root: str, name: str, allow_empty: bool = False) -> DataFrame:
     """Replace the whole table with ``df``, creating it if absent."""
     return write_table(df, root, name, allow_empty=allow_empty)

@@ -103,3 +103,12 @@ def test_load_with_count_reports_rows(spark, sf0001, out):
     report = full_history.load_with_count(spark, sf0001, out).first()
     n = spark.read.parquet(f"{sf0001}/game_reviews.parquet").count()
     assert (report["rows_offered"], report["rows_loaded"], report["ok"]) == (n, n, True)
+
+
+def test_create_empty_table_then_load(spark, out):
+    empty = tables.create_empty_table(spark, out, "video_games", WAREHOUSE_SCHEMA)
+    assert empty.count() == 0 and empty.schema == WAREHOUSE_SCHEMA
+    df = spark.createDataFrame([(1, 1.0, 1, 5, 6)], WAREHOUSE_SCHEMA)
+    tables.load_truncate(df, out, "video_games")
+    # Creating again keeps the loaded rows.
+    assert tables.create_empty_table(spark, out, "video_games", WAREHOUSE_SCHEMA).count() == 1
