@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starboard.operators.sizing import broadcast_if_bounded
+
 #: Default number of winners of a ranking.
 DEFAULT_K = 15
 
@@ -53,7 +55,8 @@ def sequential_positions(df: DataFrame, order: list[Column], name: str = "positi
             F.lit(0)).alias("__offset"))
     local = ranged.withColumn(
         "__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    return (local.join(F.broadcast(offsets), "__pid")
+    # One row per range partition: bounded by the partition count chosen above.
+    return (local.join(broadcast_if_bounded(offsets, max(n, 1)), "__pid")
             .withColumn(name, (F.col("__offset") + F.col("__rn")).cast("long"))
             .drop("__pid", "__offset", "__rn"))
 

@@ -23,6 +23,7 @@ from starboard.functions.dates import (
     DEFAULT_AS_OF, DEFAULT_MONTHS, as_date, cutoff_epoch_value, months_back, utc_date,
 )
 from starboard.operators import stats
+from starboard.operators.sizing import broadcast_if_bounded
 from starboard.operators.projection import require_not_null
 from starboard.operators.ranking import DEFAULT_K, best_first, rank_winners, top_k, worst_first
 from starboard.operators.upsert import changes, latest_per_key, upsert
@@ -185,6 +186,9 @@ def top_k_for_dates(partials: DataFrame, dates: DataFrame, k: int = DEFAULT_K,
                       ).first()
     if span is None or span["last"] is None:
         return spark.createDataFrame([], DATED_TOP_SCHEMA)
+    # Bounded by the days between the first and last cutoff, and by the number of
+    # run dates: functions of the run calendar, not of the reviews.
+    span_days = (span["last"] - span["first"]).days + 1
     calendar = bounds.select(
         F.explode(F.sequence(F.col("cutoff_date"),
                              F.coalesce(F.date_sub("next_cut", 1), F.col("cutoff_date"))))
@@ -193,7 +197,7 @@ def top_k_for_dates(partials: DataFrame, dates: DataFrame, k: int = DEFAULT_K,
     day = F.least(F.col("review_day"), F.lit(span["last"]))
     bucketed = (partials.where(F.col("review_day") >= F.lit(span["first"]))
                 .withColumn("__day", day)
-                .join(F.broadcast(calendar), "__day")
+                .join(broadcast_if_bounded(calendar, span_days), "__day")
                 .groupBy("asin", "bucket")
                 .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rated").alias("rated"),
                      F.sum("reviews").alias("reviews"), F.min("min_time").alias("min_time"),
@@ -225,8 +229,11 @@ def top_k_for_dates(partials: DataFrame, dates: DataFrame, k: int = DEFAULT_K,
     positioned = numbered.withColumn(
         "position",
         F.row_number().over(Window.partitionBy("bucket").orderBy(*worst_first())).cast("int"))
-    dated = cuts.join(F.broadcast(bounds.select("cutoff_date", "bucket")), "cutoff_date")
-    return positioned.join(F.broadcast(dated.select("as_of", "bucket")), "bucket").select(
+    dated = cuts.join(broadcast_if_bounded(bounds.select("cutoff_date", "bucket"), span_days),
+                      "cutoff_date")
+    # Month-end clamping maps at most four run dates to one cutoff.
+    return positioned.join(broadcast_if_bounded(dated.select("as_of", "bucket"), 4 * span_days),
+                           "bucket").select(
         "as_of", "position", "game_id", "asin", *STAT_FIELDS)
 
 

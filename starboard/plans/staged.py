@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starboard.functions.dates import DEFAULT_MONTHS, months_back, review_day, utc_date
 from starboard.functions.docs import json_kind, parse_docs, with_single_object
 from starboard.operators import stats
+from starboard.operators.sizing import broadcast_if_bounded
 from starboard.operators.upsert import latest_per_key, upsert
 from starboard.plans import inputs
 from starboard.plans.daily import DAILY_DAG, daily_run_dates, top_k_for_dates
@@ -33,8 +34,6 @@ from starboard.sources import files, tables
 PARSED_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", *REVIEW_FIELDS]
 #: Columns of a quarantined line.
 QUARANTINE_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", "doc"]
-#: Largest calendar (in days) that is broadcast to every task.
-MAX_BROADCAST_DAYS = 1_000_000
 
 
 # ---------------------------------------------------------------- building blocks
@@ -99,8 +98,8 @@ def lookup_counts(frame: DataFrame, calendar: DataFrame, day_col: str, prefix: s
     renamed = calendar.select(F.col("day").alias(f"{prefix}day"),
                               F.col("runs_le").alias(f"{prefix}runs_le"),
                               F.col("cut_le").alias(f"{prefix}cut_le"))
-    days = (hi - lo).days + 1
-    side = F.broadcast(renamed) if days <= MAX_BROADCAST_DAYS else renamed
+    # One row per day of the run calendar's span.
+    side = broadcast_if_bounded(renamed, (hi - lo).days + 1)
     return (frame.withColumn(f"{prefix}day", clamped).join(side, f"{prefix}day")
             .drop(f"{prefix}day"))
 
