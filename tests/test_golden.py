@@ -131,3 +131,37 @@ def test_null_asin_or_time_fails_full_load(spark):
     for bad in [("10", None, 5.0, CUT), ("11", "B000000009", 5.0, None)]:
         with pytest.raises(Exception, match="asin|unixReviewTime"):
             first_load_rows(reviews(spark, GOLDEN + [bad])).collect()
+
+
+def test_many_dates_equal_one_date_at_a_time(spark):
+    """The bucketed multi-date ranking equals ranking each date on its own."""
+    import random
+
+    from starboard.operators.stats import daily_partials
+    from starboard.plans.daily import top_k_for_dates
+
+    rng = random.Random(7)
+    base = 1_420_070_400  # 2015-01-01
+    rows = []
+    for i in range(600):
+        asin = rng.choice(["0000000001", "0000000002", "B000000001", "B00000000A",
+                           "B00000000Z", "B000000010"] + [f"B{j:09d}" for j in range(20, 60)])
+        rating = rng.choice([1.0, 2.0, 3.0, 4.0, 5.0, 5.0, None, float("nan")])
+        t = base + rng.randrange(-200, 400) * DAY + rng.choice([0, 0, 0, 1, 43200])
+        rows.append((f"{i:05d}", asin, rating, t))
+    df = reviews(spark, rows)
+    run_dates = sorted({dt.date(2015, 1, 1) + dt.timedelta(days=rng.randrange(0, 500))
+                        for _ in range(25)} | {dt.date(2015, 8, 29), dt.date(2015, 8, 30),
+                                               dt.date(2015, 8, 31), dt.date(2016, 2, 29)})
+    dates = spark.createDataFrame([(d,) for d in run_dates], "as_of date")
+    got = top_k_for_dates(daily_partials(df), dates, k=5).collect()
+    got_rows = sorted((r["as_of"], r["position"], r["game_id"], r["asin"], r["user_number"],
+                       r["oldest_note"], r["latest_note"], r["avg_note"]) for r in got)
+    want = []
+    for d in run_dates:
+        for r in winners(df, d.isoformat(), k=5).collect():
+            want.append((d, r["position"], r["game_id"], r["asin"], r["user_number"],
+                         r["oldest_note"], r["latest_note"], r["avg_note"]))
+    assert [r[:7] for r in got_rows] == [r[:7] for r in sorted(want)]
+    for a, b in zip(got_rows, sorted(want)):
+        assert (a[7] is None and b[7] is None) or a[7] == pytest.approx(b[7])
