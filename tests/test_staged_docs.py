@@ -173,3 +173,27 @@ def test_restated_dates_and_refreshed_summary(spark, sf001, out):
             assert g["avg_note"] == pytest.approx(sum(rated) / len(rated))
         else:
             assert g["avg_note"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_duplicate_reviews_match_python(spark, request, folder):
+    from starboard.plans import full_history
+    path = request.getfixturevalue(folder)
+    rows = pq.read_table(f"{path}/game_reviews.parquet").to_pylist()
+    groups = defaultdict(list)
+    for r in rows:
+        key = tuple(("NaN" if isinstance(v, float) and math.isnan(v) else
+                     tuple(sorted(v)) if isinstance(v, list) and v and isinstance(v[0], tuple)
+                     else tuple(v) if isinstance(v, list) else v)
+                    for k, v in r.items() if k != "_id")
+        groups[key].append(r)
+    want = {}
+    for members in groups.values():
+        if len(members) >= 2:
+            ids = sorted(m["_id"] for m in members)
+            want[ids[0]] = (members[0]["asin"], members[0]["reviewerID"],
+                            members[0]["unixReviewTime"], len(members), ids)
+    got = {r["first_id"]: (r["asin"], r["reviewerID"], r["unixReviewTime"], r["copies"],
+                           list(r["ids"]))
+           for r in full_history.duplicate_reviews(spark, path).collect()}
+    assert got == want
