@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starboard.session import shuffle_partitions
+
 from starboard.operators.sizing import broadcast_if_bounded
 
 #: Default number of winners of a ranking.
@@ -41,7 +43,7 @@ def sequential_positions(df: DataFrame, order: list[Column], name: str = "positi
     numbering to be deterministic.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ranged = df.repartitionByRange(max(n, 1), *order).withColumn(
         "__pid", F.spark_partition_id())
     # Freeze the sampled range bounds: both uses below must see the same ranges.

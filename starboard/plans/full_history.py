@@ -34,6 +34,7 @@ from starboard.schemas import (
     RAW_FIELDS, RAW_SCHEMA, REVIEW_FIELDS, STAGED_CSV_FIELDS, STAT_FIELDS, WAREHOUSE_FIELDS,
     WAREHOUSE_SCHEMA,
 )
+from starboard.session import shuffle_partitions
 from starboard.sources import files, tables
 from starboard.sources.collection import scan_collection as scan, table_file
 
@@ -63,7 +64,7 @@ def expand_to_reviews(per_product: DataFrame, columns: list[str],
     each chunk is then expanded where it lands.
     """
     spark = per_product.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(spark)
     count = F.col(count_col).cast("long")
     chunks = per_product.select(
         *columns, count.alias("__n"),

@@ -63,6 +63,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism when the
+    setting is not a number (some platforms set it to ``auto``)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return max(spark.sparkContext.defaultParallelism, 1)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
