@@ -12,11 +12,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The statement stored for job ``name``."""
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_all() -> dict[str, str]:
+def all_statements() -> dict[str, str]:
     """Every stored statement, by job name."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

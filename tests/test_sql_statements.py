@@ -6,9 +6,9 @@ import pytest
 from compare import compare, duckdb_over
 from jobs import JOBS
 
-from starboard.plans.sql import reference_sql, reference_sql_all
+from starboard.plans.sql import statement, all_statements
 
-NAMES = sorted(reference_sql_all())
+NAMES = sorted(all_statements())
 
 # Jobs whose input must not hold a null asin or review time (the odd tables do).
 FAILS_ON_ODD = {"first_load", "load_staged_csv", "scan_csv_typed", "load_truncate",
@@ -22,14 +22,14 @@ def test_every_statement_has_a_job():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
-    ok, msg = compare(duckdb_over(sf001), reference_sql(name), JOBS[name](spark, sf001))
+def test_matches_statement(spark, sf001, name):
+    ok, msg = compare(duckdb_over(sf001), statement(name), JOBS[name](spark, sf001))
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in FAILS_ON_ODD
                                   and n not in ("project_keep", "backfill_top15_by_run",
                                                 "board_replay")])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    ok, msg = compare(duckdb_over(odd), reference_sql(name), JOBS[name](spark, odd))
+def test_matches_statement_on_odd_rows(spark, odd, name):
+    ok, msg = compare(duckdb_over(odd), statement(name), JOBS[name](spark, odd))
     assert ok, msg

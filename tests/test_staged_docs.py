@@ -1,4 +1,4 @@
-"""Staged JSON lines: validation, quarantine, schema survey, merge and late arrivals,
+"""Staged JSON lines: validation, quarantine, field census, merge and late arrivals,
 each checked against a plain-Python statement over the same lines."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from docs_reference import REVIEW_FIELDS, parse_line
+from docs_python import REVIEW_FIELDS, parse_line
 
 from starboard.functions.dates import cutoff_epoch_value
 from starboard.plans import staged
