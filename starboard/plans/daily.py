@@ -10,8 +10,10 @@ Many run dates at once (a backfill, a replay of the leaderboard) never rescan
 the reviews per date. Reviews are summed once per (product, review day); the
 days are then folded into buckets between consecutive distinct cutoffs, so a
 run date's window is a suffix of its product's buckets. Running sums over at
-most one row per bucket give every (product, run date) figure, and the per-date
-top 15 is limited inside each task before the shuffle on the date.
+most one row per bucket give each product's figures as constant segments of run
+dates; segments are cut into canonical dyadic blocks, the top 15 of every block
+is kept (limited inside each task before the shuffle), and a date's top 15 comes
+from the at most 15 x log(dates) candidates of the blocks that contain it.
 """
 
 from __future__ import annotations
@@ -213,15 +215,50 @@ def top_k_for_dates(partials: DataFrame, dates: DataFrame, k: int = DEFAULT_K,
         F.sum("reviews").over(suffix).alias("user_number"),
         F.min("min_time").over(suffix).alias("oldest_note"),
         F.max("max_time").over(suffix).alias("latest_note"))
-    # A product's figures at bucket j hold for every date bucket after its
-    # previous non-empty bucket, up to j.
-    per_date = per_bucket.select(
+    # A product's figures at bucket j hold for the run dates of buckets prev+1..j:
+    # one segment [lo, hi] of 0-based bucket indexes per row.
+    segments = per_bucket.select(
         "asin",
-        F.explode(F.sequence(F.coalesce(F.col("prev") + 1, F.lit(1)), F.col("bucket")))
-        .alias("bucket"),
+        F.coalesce(F.col("prev"), F.lit(0)).alias("__lo"),
+        (F.col("bucket") - 1).alias("__hi"),
         F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_note"),
         F.col("user_number").cast("long"), "oldest_note", "latest_note")
-    ranked = per_date.withColumn(
+    # Every segment is cut into its canonical dyadic blocks (at most two per level,
+    # as in a segment tree), the top k of each block is kept, and a date's top k is
+    # taken among the blocks that contain it: each segment covering a date lies in
+    # exactly one of them. This costs segments x log(dates) rows instead of
+    # products x dates.
+    levels = max(span_days, 1).bit_length()
+    blocks = segments.select(
+        "*", F.explode(F.array(*[
+            F.struct(F.lit(level).alias("level"), edge.alias("block"), F.lit(side).alias("side"))
+            for level in range(levels + 1)
+            for side, edge in (
+                (0, F.shiftright(F.col("__lo") + (1 << level) - 1, level)),
+                (1, F.shiftright(F.col("__hi") + 1, level) - 1))])).alias("__b"))
+    flat = blocks.select("asin", "__lo", "__hi", "avg_note", "user_number", "oldest_note",
+                         "latest_note", "__b.level", "__b.block", "__b.side")
+    # Block b of level l spans [b << l, ((b + 1) << l) - 1]; it is canonical when it
+    # lies inside the segment and its parent does not.
+    inside = F.expr("shiftleft(block, level) >= __lo AND shiftleft(block + 1, level) - 1 <= __hi")
+    parent_inside = F.expr("shiftleft(shiftright(block, 1), level + 1) >= __lo AND "
+                           "shiftleft(shiftright(block, 1) + 1, level + 1) - 1 <= __hi")
+    left_block = F.expr("shiftright(__lo + shiftleft(1, level) - 1, level)")
+    canonical = (flat.where(inside & ~parent_inside
+                            & ((F.col("side") == 0) | (F.col("block") != left_block)))
+                 .select("asin", "level", "block", "avg_note", "user_number", "oldest_note",
+                         "latest_note"))
+    block_rank = F.row_number().over(
+        Window.partitionBy("level", "block").orderBy(*best_first()))
+    block_best = canonical.withColumn("__rank", block_rank).where(
+        F.col("__rank") <= k).drop("__rank")
+    # The blocks that contain each date: one per level.
+    date_blocks = bounds.select(
+        "bucket", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")).withColumn(
+        "block", F.expr("shiftright(bucket - 1, level)"))
+    candidates = block_best.join(
+        broadcast_if_bounded(date_blocks, span_days * (levels + 1)), ["level", "block"])
+    ranked = candidates.withColumn(
         "__rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*best_first())))
     best = ranked.where(F.col("__rank") <= k).drop("__rank")
     numbered = best.withColumn(
