@@ -43,14 +43,18 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     return parse_docs(docs).select(*PARSED_COLUMNS, "doc")
 
 
-def staged_lines(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def staged_lines(spark: SparkSession, data_dir: str, root: str, keep_doc: bool = True
+                 ) -> DataFrame:
     """Parse the staged lines once and keep them as the work table ``parsed_lines``.
 
     Jobs that use the parsed lines more than once read this table instead of
-    parsing again; it also cuts the lineage before the joins that follow.
+    parsing again; it also cuts the lineage before the joins that follow. Jobs
+    that never quarantine leave the raw text out (``keep_doc=False``).
     """
-    return tables.write_table(parsed_lines(inputs.review_docs(spark, data_dir)), root,
-                              "parsed_lines")
+    parsed = parsed_lines(inputs.review_docs(spark, data_dir))
+    if not keep_doc:
+        parsed = parsed.drop("doc")
+    return tables.write_table(parsed, root, "parsed_lines")
 
 
 def valid_reviews(parsed: DataFrame) -> DataFrame:
@@ -238,7 +242,7 @@ def restate_late_runs(spark: SparkSession, data_dir: str, out_root: str | None =
     """Recompute the top 15 of every daily run date that missed late staged reviews,
     over the collection after the merge, and republish their snapshots."""
     root = inputs.output_root(spark, "restate_late_runs", out_root)
-    valid = valid_reviews(staged_lines(spark, data_dir, root))
+    valid = valid_reviews(staged_lines(spark, data_dir, root, keep_doc=False))
     run_dates = daily_run_dates(inputs.dag_runs(spark, data_dir))
     bounds = missed_run_bounds(valid, run_dates)
     if bounds is None:
@@ -267,7 +271,7 @@ def refresh_product_summary(spark: SparkSession, data_dir: str, out_root: str |
         summary = tables.read_table(spark, root, "product_summary")
     else:
         summary = tables.write_table(stats.product_summary(reviews), root, "product_summary")
-    valid = valid_reviews(staged_lines(spark, data_dir, root))
+    valid = valid_reviews(staged_lines(spark, data_dir, root, keep_doc=False))
     winners = latest_deliveries(valid).select(*REVIEW_FIELDS)
     merged = upsert(reviews.select(*REVIEW_FIELDS), winners, "_id", check=False)
     # Products touched: those of the replaced rows and those of the new lines.
