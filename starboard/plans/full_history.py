@@ -285,6 +285,12 @@ def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_groups(inputs.reviews(spark, data_dir))
 
 
+def duplicate_review_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review that repeats another field for field: its group's smallest
+    ``_id``, its own ``_id`` and the group size, one row per copy."""
+    return duplicates.duplicate_members(inputs.reviews(spark, data_dir))
+
+
 def distinct_reviewers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: reviews, distinct reviewers and reviews without a reviewer."""
     return stats.distinct_reviewers(inputs.reviews(spark, data_dir)).select(

@@ -197,3 +197,31 @@ def test_duplicate_reviews_match_python(spark, request, folder):
                            list(r["ids"]))
            for r in full_history.duplicate_reviews(spark, path).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_duplicate_members_match_python_and_groups(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from starboard.plans import full_history
+    path = request.getfixturevalue(folder)
+    rows = pq.read_table(f"{path}/game_reviews.parquet").to_pylist()
+    groups = defaultdict(list)
+    for r in rows:
+        key = tuple(("NaN" if isinstance(v, float) and math.isnan(v) else
+                     tuple(sorted(v)) if isinstance(v, list) and v and isinstance(v[0], tuple)
+                     else tuple(v) if isinstance(v, list) else v)
+                    for k, v in r.items() if k != "_id")
+        groups[key].append(r["_id"])
+    want = Counter()
+    for ids in groups.values():
+        if len(ids) >= 2:
+            for i in ids:
+                want[(min(ids), i, len(ids))] += 1
+    members = full_history.duplicate_review_members(spark, path)
+    got = Counter(tuple(r) for r in members.collect())
+    assert got == want
+    exploded = Counter(
+        tuple(r) for r in full_history.duplicate_reviews(spark, path)
+        .select("first_id", F.explode("ids").alias("_id"), "copies").collect())
+    assert got == exploded
