@@ -294,6 +294,44 @@ def replay_board(board: DataFrame, dated_winners: DataFrame) -> DataFrame:
     return upsert(board, latest.select(*BOARD_FIELDS), "asin")
 
 
+def classify_history(board: DataFrame, dated_winners: DataFrame) -> DataFrame:
+    """Each date's winners classified against the board just before that date's
+    upsert: insert, update or same, with the previous and the new mean rating.
+
+    That board holds a winner's figures from its latest earlier win, or else its
+    published row. A product wins at most once per run date, so the window over
+    one product's wins is bounded by the run calendar, however hot the product.
+    """
+    earlier = Window.partitionBy("asin").orderBy("as_of")
+    prior = dated_winners.select(
+        "as_of", "asin", *STAT_FIELDS,
+        F.lag("as_of").over(earlier).alias("__prev_as_of"),
+        *[F.lag(c).over(earlier).alias(f"__prev_{c}") for c in STAT_FIELDS])
+    published = board.select("asin", F.lit(True).alias("__published"),
+                             *[F.col(c).alias(f"__pub_{c}") for c in STAT_FIELDS])
+    joined = prior.join(published, "asin", "left")
+    won_before = F.col("__prev_as_of").isNotNull()
+    old = {c: F.when(won_before, F.col(f"__prev_{c}")).otherwise(F.col(f"__pub_{c}"))
+           for c in STAT_FIELDS}
+    differs = None
+    for c in STAT_FIELDS:
+        d = ~F.col(c).eqNullSafe(old[c])
+        differs = d if differs is None else (differs | d)
+    on_board = won_before | F.col("__published").isNotNull()
+    change = (F.when(~on_board, F.lit("insert")).when(differs, F.lit("update"))
+              .otherwise(F.lit("same")))
+    return joined.select("as_of", "asin", change.alias("change"),
+                         old["avg_note"].alias("old_avg_note"),
+                         F.col("avg_note").alias("new_avg_note"))
+
+
+def board_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log of replaying every daily run date in order: per date, each
+    winner's insert, update or same against the board as it stood before."""
+    won = backfill_top15_by_run(spark, data_dir).select("as_of", "asin", *STAT_FIELDS)
+    return classify_history(inputs.board(spark, data_dir), won)
+
+
 def board_replay(spark: SparkSession, data_dir: str, out_root: str | None = None
                  ) -> DataFrame:
     """Replay the daily upserts of every daily run date onto the published board."""

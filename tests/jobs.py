@@ -47,6 +47,7 @@ JOBS = {
     "board_changes": daily.board_changes,
     "backfill_top15_by_run": daily.backfill_top15_by_run,
     "board_replay": daily.board_replay,
+    "board_history": daily.board_history,
     "streaming_product_summary": stream_reviews.streaming_product_summary,
     "refresh_leaderboard": stream_reviews.refresh_leaderboard,
     "ingest_review_docs": staged.ingest_review_docs,

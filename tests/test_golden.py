@@ -165,3 +165,33 @@ def test_many_dates_equal_one_date_at_a_time(spark):
     assert [r[:7] for r in got_rows] == [r[:7] for r in sorted(want)]
     for a, b in zip(got_rows, sorted(want)):
         assert (a[7] is None and b[7] is None) or a[7] == pytest.approx(b[7])
+
+
+def test_history_classifies_against_the_board_before_each_date(spark):
+    """Each date's winners are compared with the product's latest earlier win,
+    else its published row; null figures equal null figures."""
+    from starboard.plans.daily import classify_history
+    from starboard.schemas import BOARD_SCHEMA
+
+    d1, d2, d3 = dt.date(2015, 1, 2), dt.date(2015, 1, 3), dt.date(2015, 1, 5)
+    board = spark.createDataFrame(
+        [("P", 4.0, 2, 10, 20, d1), ("N", None, 1, 5, 5, d1)], BOARD_SCHEMA)
+    won = spark.createDataFrame(
+        [(d1, "P", 4.0, 2, 10, 20),    # equal to its published row
+         (d2, "P", 4.5, 3, 10, 30),    # changed since its last win
+         (d3, "P", 4.5, 3, 10, 30),    # equal to its win of d2, not to the board
+         (d2, "N", None, 1, 5, 5),     # null mean on both sides
+         (d3, "Q", 3.0, 1, 7, 7),      # never on the board
+         (d3, "N", None, 2, 5, 9)],    # published row differs in count only
+        "as_of date, asin string, avg_note double, user_number long, "
+        "oldest_note long, latest_note long")
+    got = {(r["as_of"], r["asin"]): (r["change"], r["old_avg_note"], r["new_avg_note"])
+           for r in classify_history(board, won).collect()}
+    assert got == {
+        (d1, "P"): ("same", 4.0, 4.0),
+        (d2, "P"): ("update", 4.0, 4.5),
+        (d3, "P"): ("same", 4.5, 4.5),
+        (d2, "N"): ("same", None, None),
+        (d3, "Q"): ("insert", None, 3.0),
+        (d3, "N"): ("update", None, None),
+    }

@@ -29,7 +29,7 @@ def test_matches_statement(spark, sf001, name):
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in FAILS_ON_ODD
                                   and n not in ("project_keep", "backfill_top15_by_run",
-                                                "board_replay")])
+                                                "board_replay", "board_history")])
 def test_matches_statement_on_odd_rows(spark, odd, name):
     ok, msg = compare(duckdb_over(odd), statement(name), JOBS[name](spark, odd))
     assert ok, msg
