@@ -34,6 +34,8 @@ from starboard.sources import files, tables
 PARSED_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", *REVIEW_FIELDS]
 #: Columns of a quarantined line.
 QUARANTINE_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", "doc"]
+#: Table of per-(asin, review_day) partial statistics kept current across merges.
+PARTIALS_TABLE = "daily_partials"
 
 
 # ---------------------------------------------------------------- building blocks
@@ -75,6 +77,48 @@ def merge_into_collection(collection: DataFrame, deliveries: DataFrame) -> DataF
     return upsert(collection.select(*REVIEW_FIELDS), winners, "_id", check=False)
 
 
+def refreshed_partials(partials: DataFrame, collection: DataFrame, deliveries: DataFrame
+                       ) -> DataFrame:
+    """Per-(asin, review_day) partials of the collection after the merge, from the
+    partials before it: only the (asin, day) groups holding a replaced row or a
+    delivered row are recomputed, over the merged rows of those groups; every
+    other group's partial row is kept as it is.
+
+    Minimum and maximum times cannot be taken back when a row leaves a group, so
+    a touched group is recomputed whole rather than adjusted.
+    """
+    winners = latest_deliveries(deliveries).select(*REVIEW_FIELDS)
+    ids = winners.select("_id")
+    keys = ["asin", "review_day"]
+    day = review_day("unixReviewTime").alias("review_day")
+    replaced = collection.join(ids, "_id", "left_semi")
+    touched = (replaced.select("asin", day).unionByName(winners.select("asin", day))
+               .where(F.col("asin").isNotNull() & F.col("review_day").isNotNull())
+               .distinct())
+    # The merged rows of the touched groups: the collection's rows there that
+    # were not replaced, plus every delivered row. The collection is filtered
+    # by the two key sets, which adaptive execution broadcasts when they are
+    # small (the usual size of one day's deliveries).
+    kept_rows = (collection.select(*REVIEW_FIELDS).withColumn("review_day", day)
+                 .join(touched, keys, "left_semi").drop("review_day")
+                 .join(ids, "_id", "left_anti"))
+    fresh = stats.daily_partials(kept_rows.unionByName(winners))
+    kept = partials.join(touched, keys, "left_anti")
+    return kept.unionByName(fresh)
+
+
+def maintained_partials(spark: SparkSession, collection: DataFrame, deliveries: DataFrame,
+                        root: str) -> DataFrame:
+    """The ``daily_partials`` table under ``root`` brought up to date with the
+    deliveries; built from the collection first when the table is absent."""
+    if tables.table_exists(spark, root, PARTIALS_TABLE):
+        before = tables.read_table(spark, root, PARTIALS_TABLE)
+    else:
+        before = tables.write_table(stats.daily_partials(collection), root, PARTIALS_TABLE)
+    return tables.write_table(refreshed_partials(before, collection, deliveries), root,
+                              PARTIALS_TABLE)
+
+
 def run_day_counts(run_dates: DataFrame, months: int = DEFAULT_MONTHS) -> DataFrame:
     """A calendar ``(day, runs_le, cut_le)`` covering the run dates and their cutoffs.
 
@@ -252,8 +296,14 @@ def restate_late_runs(spark: SparkSession, data_dir: str, out_root: str | None =
         # computed once for the ranking below.
         affected = tables.write_table(affected_run_dates(bounds, run_dates), root,
                                       "affected_dates")
-    merged = merge_into_collection(inputs.reviews(spark, data_dir), valid)
-    restated = top_k_for_dates(stats.daily_partials(merged), affected)
+    collection = inputs.reviews(spark, data_dir)
+    if tables.table_exists(spark, root, PARTIALS_TABLE):
+        # A maintained partials table: only the groups the merge touches are
+        # aggregated again.
+        partials = maintained_partials(spark, collection, valid, root)
+    else:
+        partials = stats.daily_partials(merge_into_collection(collection, valid))
+    restated = top_k_for_dates(partials, affected)
     written = tables.write_table(restated, root, "restated_top15")
     # One job writes every restated snapshot, one folder (and one file) per run date.
     (written.drop("asin").repartition("as_of").write.mode("overwrite").partitionBy("as_of")
@@ -261,6 +311,19 @@ def restate_late_runs(spark: SparkSession, data_dir: str, out_root: str | None =
     return written
 
 
+def refresh_day_partials(spark: SparkSession, data_dir: str, out_root: str | None = None
+                         ) -> DataFrame:
+    """Bring the per-(product, review day) partials up to date after the staged
+    lines are merged, recomputing only the groups the merge touched.
+
+    The partials are what every trailing-window ranking is recombined from; kept
+    current here, later restatements need not aggregate the whole collection.
+    """
+    root = inputs.output_root(spark, "refresh_day_partials", out_root)
+    valid = valid_reviews(staged_lines(spark, data_dir, root, keep_doc=False))
+    return maintained_partials(spark, inputs.reviews(spark, data_dir), valid, root)
+
+
 def refresh_product_summary(spark: SparkSession, data_dir: str, out_root: str | None = None
                             ) -> DataFrame:
     """Bring the per-product summary up to date after the staged lines are merged,
@@ -285,4 +348,5 @@ def refresh_product_summary(spark: SparkSession, data_dir: str, out_root: str |
 
 __all__ = ["DAILY_DAG", "ingest_review_docs", "quarantine_bad_reviews",
            "review_validation_report", "infer_sparse_schema", "merge_review_docs",
-           "late_arrivals", "restate_late_runs", "refresh_product_summary"]
+           "late_arrivals", "restate_late_runs", "refresh_day_partials",
+           "refresh_product_summary"]

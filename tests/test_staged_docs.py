@@ -225,3 +225,48 @@ def test_duplicate_members_match_python_and_groups(spark, request, folder):
         tuple(r) for r in full_history.duplicate_reviews(spark, path)
         .select("first_id", F.explode("ids").alias("_id"), "copies").collect())
     assert got == exploded
+
+
+def test_refreshed_day_partials_match_python(spark, sf001, out):
+    merged, _ = _merged_python(sf001)
+    want = defaultdict(lambda: [None, 0, 0, None, None])
+    for row in merged.values():
+        t = row["unixReviewTime"]
+        if row["asin"] is None or t is None:
+            continue
+        g = want[(row["asin"], dt.date(1970, 1, 1) + dt.timedelta(days=(t - 1) // 86400))]
+        r = row["overall"]
+        if r is not None and not math.isnan(r):
+            g[0] = (g[0] or 0.0) + r
+            g[1] += 1
+        g[2] += 1
+        g[3] = t if g[3] is None else min(g[3], t)
+        g[4] = t if g[4] is None else max(g[4], t)
+
+    def check(df):
+        got = {(r["asin"], r["review_day"]): [r["rating_sum"], r["rated"], r["reviews"],
+                                              r["min_time"], r["max_time"]]
+               for r in df.collect()}
+        assert set(got) == set(want)
+        for k, (s, *rest) in want.items():
+            assert got[k][1:] == rest
+            assert got[k][0] == (None if s is None else pytest.approx(s))
+
+    root = f"{out}/partials"
+    check(staged.refresh_day_partials(spark, sf001, root))
+    # Refreshing again with the same deliveries changes nothing.
+    check(staged.refresh_day_partials(spark, sf001, root))
+
+
+def test_restate_from_maintained_partials_is_the_same(spark, sf001, out):
+    from compare import _norm, sorted_rows
+
+    def rows(df):
+        return sorted_rows([tuple(_norm(v) for v in r) for r in df.collect()])
+
+    plain = staged.restate_late_runs(spark, sf001, f"{out}/plain")
+    root = f"{out}/maintained"
+    staged.refresh_day_partials(spark, sf001, root)
+    maintained = staged.restate_late_runs(spark, sf001, root)
+    assert plain.count() > 0
+    assert rows(maintained) == rows(plain)
