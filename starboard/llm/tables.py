@@ -21,7 +21,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     evaluation, or a retry after a lost executor, could number or cut differently.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
