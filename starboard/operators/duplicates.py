@@ -15,6 +15,17 @@ def _groupable(df: DataFrame, name: str):
     return F.col(name)
 
 
+def _suspects(reviews: DataFrame, id_col: str) -> DataFrame:
+    """The rows whose hash over every field but ``id_col`` occurs more than once.
+
+    Only hashes are grouped here; whole fields are compared among these rows alone.
+    """
+    digest = F.xxhash64(*[_groupable(reviews, c) for c in reviews.columns if c != id_col])
+    repeated = reviews.select(digest.alias("__hash")).groupBy("__hash").count().where(
+        "count > 1").select("__hash")
+    return reviews.withColumn("__hash", digest).join(repeated, "__hash", "left_semi").drop("__hash")
+
+
 def duplicate_groups(reviews: DataFrame, id_col: str = "_id") -> DataFrame:
     """Groups of two or more rows equal in every field but ``id_col``.
 
@@ -26,6 +37,7 @@ def duplicate_groups(reviews: DataFrame, id_col: str = "_id") -> DataFrame:
     largest group; :func:`duplicate_members` gives the same membership one row per
     copy for collections where a group may be very large.
     """
+    reviews = _suspects(reviews, id_col)
     fields = [c for c in reviews.columns if c != id_col]
     keyed = reviews.select(id_col, "asin", "reviewerID", "unixReviewTime",
                            *[_groupable(reviews, c).alias(f"__k_{c}") for c in fields])
@@ -50,6 +62,7 @@ def duplicate_members(reviews: DataFrame, id_col: str = "_id") -> DataFrame:
     size stays spread over many tasks (adaptive execution splits a skewed join
     partition); no group is gathered into one row.
     """
+    reviews = _suspects(reviews, id_col)
     fields = [c for c in reviews.columns if c != id_col]
     keys = [f"__k_{c}" for c in fields]
     keyed = reviews.select(id_col, *[_groupable(reviews, c).alias(k)

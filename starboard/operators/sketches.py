@@ -1,6 +1,7 @@
 """Approximate per-product figures.
 
-Distinct reviewers use HyperLogLog++ (``approx_count_distinct``), medians the
+Distinct reviewers use HyperLogLog sketches (``hll_sketch_agg``), which count small
+sets exactly and grow with the product's reviewers up to a fixed size; medians use the
 Greenwald-Khanna summary of ``percentile_approx``; both keep a bounded buffer
 per product and merge partial buffers before the shuffle. The heavy-hitter
 list counts products exactly with a map-side combined aggregation, which is as
@@ -14,16 +15,17 @@ from pyspark.sql import functions as F
 
 from starboard.functions.ratings import clean_rating
 
-#: Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.02
+#: Binary logarithm of the buckets of a distinct-count sketch (about 1.6% error).
+DISTINCT_LOG_BUCKETS = 12
 #: Accuracy of the quantile summary: rank error at most n / accuracy.
 MEDIAN_ACCURACY = 1000
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_reviewers(reviews: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
     return (reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(
         F.count(F.lit(1)).cast("long").alias("reviews"),
-        F.approx_count_distinct("reviewerID", rsd).cast("long").alias("est_reviewers")))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("reviewerID", log_buckets)),
+                   F.lit(0)).cast("long").alias("est_reviewers")))
 
 
 def approx_rating_median(reviews: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
