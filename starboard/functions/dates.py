@@ -79,13 +79,21 @@ def epoch_to_iso(t) -> Column:
     )
 
 
+def epoch_day(t) -> Column:
+    """The UTC date of epoch seconds; times beyond the years 1 to 9999 count as the
+    first or last day of that span, so that a mistaken unit cannot fail a job."""
+    day = F.floor(_col(t) / SECONDS_PER_DAY)
+    return F.date_from_unix_date(F.least(F.greatest(day, F.lit(-719_162)), F.lit(2_932_896))
+                                 .cast("int"))
+
+
 def review_day(t) -> Column:
     """Bucket day of a review time: the UTC date of ``t - 1`` second.
 
     Day ``d`` holds times after midnight of ``d`` up to midnight of ``d + 1``, so
     ``review_day >= cutoff date`` is exactly ``t > cutoff`` for a midnight cutoff.
     """
-    return F.date_from_unix_date(F.floor((_col(t) - 1) / SECONDS_PER_DAY).cast("int"))
+    return epoch_day(_col(t) - 1)
 
 
 def snapshot_name(cutoff) -> Column:

@@ -35,12 +35,19 @@ def with_single_object(df: DataFrame, doc_col: str = "doc", name: str = "__v") -
     """Add ``name``: the line parsed as a VARIANT when it is exactly one JSON object.
 
     The parser stops after the first complete value and ignores what follows,
-    so the line is parsed inside brackets: ``[<line>]`` is a one-element array
-    only when the line is one value with nothing after it. The parse is its own
-    projection, referenced several times by the next one, so the optimizer
-    keeps it evaluated once per line.
+    so the line is parsed inside brackets, and again inside braces: a line that
+    closes the brackets early does not close the braces, and the other way round,
+    so both hold one value only when the line is one value with nothing after it.
+    Of a repeated key the last value counts. The parse is its own projection,
+    referenced several times by the next one, so the optimizer keeps it evaluated
+    once per line.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_outer_space(doc_col), F.lit("]")))
+    # Only VARIANT parsing reads this setting, and it does so when the plan runs.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    line = strip_outer_space(doc_col)
+    braced = F.try_parse_json(F.concat(F.lit('{"d":'), line, F.lit("}")))
+    wrapped = F.when(braced.isNotNull(),
+                     F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))))
     staged = df.withColumn("__items", F.try_variant_get(wrapped, "$", "array<variant>"))
     first = F.element_at(F.col("__items"), 1)
     is_object = (F.size("__items") == 1) & F.schema_of_variant(first).startswith("OBJECT")

@@ -14,7 +14,7 @@ chunks. A hot product is thereby written by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import (
@@ -357,7 +357,8 @@ def raw_load(spark: SparkSession, data_dir: str, logical_date: str = DEFAULT_AS_
     """Raw load: stage the projected reviews as JSON, load the staged lines into
     ``reviews_raw`` checking rows loaded against rows offered; return the table."""
     root = inputs.output_root(spark, "raw_load", out_root)
-    staged = files.stage_json(_raw_rows(spark, data_dir), f"{root}/stage", logical_date,
-                              RAW_SCHEMA)
-    tables.load_with_count(staged, root, "reviews_raw")
+    offered = Observation("offered_raw")
+    rows = _raw_rows(spark, data_dir).observe(offered, F.count(F.lit(1)).alias("rows"))
+    staged = files.stage_json(rows, f"{root}/stage", logical_date, RAW_SCHEMA)
+    tables.load_with_count(staged, root, "reviews_raw", offered=int(offered.get["rows"]))
     return tables.read_table(spark, root, "reviews_raw", RAW_SCHEMA)

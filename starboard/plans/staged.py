@@ -20,13 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starboard.functions.dates import DEFAULT_MONTHS, months_back, review_day, utc_date
+from starboard.functions.dates import DEFAULT_MONTHS, epoch_day, months_back, review_day, utc_date
 from starboard.functions.docs import json_kind, parse_docs, with_single_object
 from starboard.operators import stats
 from starboard.operators.sizing import broadcast_if_bounded
 from starboard.operators.upsert import latest_per_key, upsert
 from starboard.plans import inputs
-from starboard.plans.daily import DAILY_DAG, daily_run_dates, top_k_for_dates
+from starboard.plans.daily import DAILY_DAG, TOP_COLUMNS, daily_run_dates, top_k_for_dates
 from starboard.schemas import REVIEW_FIELDS
 from starboard.sources import files, tables
 
@@ -34,6 +34,8 @@ from starboard.sources import files, tables
 PARSED_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", *REVIEW_FIELDS]
 #: Columns of a quarantined line.
 QUARANTINE_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", "doc"]
+#: Fields that a product's figures depend on.
+FIGURE_FIELDS = ["_id", "asin", "overall", "unixReviewTime"]
 #: Table of per-(asin, review_day) partial statistics kept current across merges.
 PARTIALS_TABLE = "daily_partials"
 
@@ -64,9 +66,9 @@ def valid_reviews(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
-def latest_deliveries(valid: DataFrame) -> DataFrame:
+def latest_deliveries(valid: DataFrame, fields: list[str] = REVIEW_FIELDS) -> DataFrame:
     """Per ``_id`` the valid line delivered last (``ingested_at``, then ``doc_seq``)."""
-    cols = ["_id", *[c for c in REVIEW_FIELDS if c != "_id"], "ingested_at", "doc_seq"]
+    cols = ["_id", *[c for c in fields if c != "_id"], "ingested_at", "doc_seq"]
     return latest_per_key(valid.select(*cols), "_id",
                           [F.col("ingested_at"), F.col("doc_seq")])
 
@@ -77,7 +79,36 @@ def merge_into_collection(collection: DataFrame, deliveries: DataFrame) -> DataF
     return upsert(collection.select(*REVIEW_FIELDS), winners, "_id", check=False)
 
 
-def refreshed_partials(partials: DataFrame, collection: DataFrame, deliveries: DataFrame
+def refresh_table(spark: SparkSession, collection: DataFrame, deliveries: DataFrame, root: str,
+                  name: str, build, refresh) -> DataFrame:
+    """Bring table ``name`` up to date with ``deliveries``: ``refresh`` gets the table, the
+    collection as the last refresh left it, and the new winning lines. Without the table,
+    ``build`` makes it from the collection first.
+
+    The lines applied so far are kept beside the table (``<name>_applied``), as a review
+    that moved to another product must leave the group that last counted it. They are
+    written after the table, so a refresh that failed in between has to be run again with
+    its deliveries before others follow.
+    """
+    reviews = collection.select(*FIGURE_FIELDS)
+    new = deliveries.select(*FIGURE_FIELDS, "ingested_at", "doc_seq")
+    if tables.table_exists(spark, root, name):
+        table = tables.read_table(spark, root, name)
+        applied = tables.read_table(spark, root, f"{name}_applied")
+        reviews = upsert(reviews, applied.select(*FIGURE_FIELDS), "_id", check=False)
+        latest = latest_deliveries(applied.unionByName(new), FIGURE_FIELDS)
+    else:
+        table = tables.write_table(build(reviews), root, name)
+        latest = latest_deliveries(new, FIGURE_FIELDS)
+        tables.write_table(latest.limit(0), root, f"{name}_applied")
+    latest = tables.write_table(latest, root, f"{name}_latest")
+    winners = latest.join(new.select("_id").distinct(), "_id", "left_semi").select(*FIGURE_FIELDS)
+    table = tables.write_table(refresh(table, reviews, winners), root, name)
+    tables.write_table(latest, root, f"{name}_applied")
+    return table
+
+
+def refreshed_partials(partials: DataFrame, collection: DataFrame, winners: DataFrame
                        ) -> DataFrame:
     """Per-(asin, review_day) partials of the collection after the merge, from the
     partials before it: only the (asin, day) groups holding a replaced row or a
@@ -87,7 +118,6 @@ def refreshed_partials(partials: DataFrame, collection: DataFrame, deliveries: D
     Minimum and maximum times cannot be taken back when a row leaves a group, so
     a touched group is recomputed whole rather than adjusted.
     """
-    winners = latest_deliveries(deliveries).select(*REVIEW_FIELDS)
     ids = winners.select("_id")
     keys = ["asin", "review_day"]
     day = review_day("unixReviewTime").alias("review_day")
@@ -99,7 +129,7 @@ def refreshed_partials(partials: DataFrame, collection: DataFrame, deliveries: D
     # were not replaced, plus every delivered row. The collection is filtered
     # by the two key sets, which adaptive execution broadcasts when they are
     # small (the usual size of one day's deliveries).
-    kept_rows = (collection.select(*REVIEW_FIELDS).withColumn("review_day", day)
+    kept_rows = (collection.withColumn("review_day", day)
                  .join(touched, keys, "left_semi").drop("review_day")
                  .join(ids, "_id", "left_anti"))
     fresh = stats.daily_partials(kept_rows.unionByName(winners))
@@ -107,16 +137,23 @@ def refreshed_partials(partials: DataFrame, collection: DataFrame, deliveries: D
     return kept.unionByName(fresh)
 
 
+def refreshed_summary(summary: DataFrame, reviews: DataFrame, winners: DataFrame) -> DataFrame:
+    """The per-product summary after the merge: products of replaced rows and of new lines
+    are computed again, the others kept."""
+    merged = upsert(reviews, winners, "_id", check=False)
+    replaced = reviews.join(winners.select("_id"), "_id", "left_semi").select("asin")
+    touched = replaced.unionByName(winners.select("asin")).where(
+        F.col("asin").isNotNull()).distinct()
+    fresh = stats.product_summary(merged.join(touched, "asin", "left_semi"))
+    return summary.join(touched, "asin", "left_anti").unionByName(fresh)
+
+
 def maintained_partials(spark: SparkSession, collection: DataFrame, deliveries: DataFrame,
                         root: str) -> DataFrame:
     """The ``daily_partials`` table under ``root`` brought up to date with the
     deliveries; built from the collection first when the table is absent."""
-    if tables.table_exists(spark, root, PARTIALS_TABLE):
-        before = tables.read_table(spark, root, PARTIALS_TABLE)
-    else:
-        before = tables.write_table(stats.daily_partials(collection), root, PARTIALS_TABLE)
-    return tables.write_table(refreshed_partials(before, collection, deliveries), root,
-                              PARTIALS_TABLE)
+    return refresh_table(spark, collection, deliveries, root, PARTIALS_TABLE,
+                         stats.daily_partials, refreshed_partials)
 
 
 def run_day_counts(run_dates: DataFrame, months: int = DEFAULT_MONTHS) -> DataFrame:
@@ -170,7 +207,7 @@ def missed_run_bounds(valid: DataFrame, run_dates: DataFrame, months: int = DEFA
     t = F.col("unixReviewTime")
     lines = valid.select(
         "doc_seq", "_id", "asin", "unixReviewTime", "ingested_at",
-        F.date_from_unix_date(F.floor(t / 86400).cast("int")).alias("__review_date"),
+        epoch_day(t).alias("__review_date"),
         F.date_sub(utc_date("ingested_at"), 1).alias("__before_staging"),
         review_day(t).alias("__review_day"))
     lines = lookup_counts(lines, calendar, "__review_date", "a_", lo, hi)
@@ -305,9 +342,7 @@ def restate_late_runs(spark: SparkSession, data_dir: str, out_root: str | None =
         partials = stats.daily_partials(merge_into_collection(collection, valid))
     restated = top_k_for_dates(partials, affected)
     written = tables.write_table(restated, root, "restated_top15")
-    # One job writes every restated snapshot, one folder (and one file) per run date.
-    (written.drop("asin").repartition("as_of").write.mode("overwrite").partitionBy("as_of")
-     .options(**files.CSV_WRITE_OPTIONS).csv(f"{root}/daily_update_restated"))
+    files.publish_snapshots(written.select("as_of", *TOP_COLUMNS), root, "daily_update")
     return written
 
 
@@ -329,21 +364,9 @@ def refresh_product_summary(spark: SparkSession, data_dir: str, out_root: str |
     """Bring the per-product summary up to date after the staged lines are merged,
     recomputing only the products whose reviews the merge touched."""
     root = inputs.output_root(spark, "refresh_product_summary", out_root)
-    reviews = inputs.reviews(spark, data_dir)
-    if tables.table_exists(spark, root, "product_summary"):
-        summary = tables.read_table(spark, root, "product_summary")
-    else:
-        summary = tables.write_table(stats.product_summary(reviews), root, "product_summary")
     valid = valid_reviews(staged_lines(spark, data_dir, root, keep_doc=False))
-    winners = latest_deliveries(valid).select(*REVIEW_FIELDS)
-    merged = upsert(reviews.select(*REVIEW_FIELDS), winners, "_id", check=False)
-    # Products touched: those of the replaced rows and those of the new lines.
-    replaced = reviews.join(winners.select("_id"), "_id", "left_semi").select("asin")
-    touched = replaced.unionByName(winners.select("asin")).where(
-        F.col("asin").isNotNull()).distinct()
-    fresh = stats.product_summary(merged.join(touched, "asin", "left_semi"))
-    kept = summary.join(touched, "asin", "left_anti")
-    return tables.write_table(kept.unionByName(fresh), root, "product_summary")
+    return refresh_table(spark, inputs.reviews(spark, data_dir), valid, root, "product_summary",
+                         stats.product_summary, refreshed_summary)
 
 
 __all__ = ["DAILY_DAG", "ingest_review_docs", "quarantine_bad_reviews",

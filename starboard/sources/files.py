@@ -11,11 +11,14 @@ schema.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starboard.functions.dates import DEFAULT_MONTHS, cutoff_epoch_value
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -103,11 +106,25 @@ def staged_json_name(logical_date) -> str:
 def stage_json(df: DataFrame, root: str, logical_date, schema: T.StructType) -> DataFrame:
     """Stage rows as JSON lines named after the run date; return them read back.
 
-    Staging the same run date again replaces the earlier files.
+    Staging the same run date again replaces the earlier files; they are kept under their
+    name with ``.replaced-<tag>`` added.
     """
-    path = f"{root.rstrip('/')}/{staged_json_name(logical_date)}"
-    df.write.mode("overwrite").json(path)
-    return read_json(df.sparkSession, path, schema)
+    spark, tag, root = df.sparkSession, uuid.uuid4().hex[:12], root.rstrip("/")
+    path, aside = f"{root}/{staged_json_name(logical_date)}", f"{root}/_writing-{tag}"
+    df.write.json(aside)  # overwriting in place fails on the colons of the name
+    _publish(spark, aside, path, tag)
+    return read_json(spark, path, schema)
+
+
+def _publish(spark: SparkSession, made: str, key: str, tag: str) -> None:
+    """Move the finished folder ``made`` to ``key``, setting aside what was there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(made).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(key).getParent())
+    if fs.exists(path(key)):
+        fs.rename(path(key), path(f"{key}.replaced-{tag}"))
+    if not fs.rename(path(made), path(key)):
+        raise OSError(f"could not publish {key}")
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -132,6 +149,28 @@ def publish_snapshot(df: DataFrame, root: str, pipeline: str, as_of, cutoff: int
     return rel
 
 
+def publish_snapshots(df: DataFrame, root: str, pipeline: str,
+                      months: int = DEFAULT_MONTHS) -> None:
+    """Store the rows of every run date (``as_of``) under that date's own snapshot key.
+
+    One job writes all of them aside, one file each; every finished folder is then moved to
+    its key, and keys of other dates are left alone. A snapshot that was there before is
+    kept under its name with ``.replaced-<tag>`` added.
+    """
+    spark, tag = df.sparkSession, uuid.uuid4().hex[:12]
+    aside = f"{root.rstrip('/')}/{pipeline}/_writing-{tag}"
+    (df.repartition("as_of").write.partitionBy("as_of").options(**CSV_WRITE_OPTIONS).csv(aside))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(aside).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(path(aside)):  # one folder for each run date
+        name = status.getPath().getName()
+        if not name.startswith("as_of="):
+            continue
+        as_of = _dt.date.fromisoformat(name[len("as_of="):])
+        rel = snapshot_relpath(pipeline, as_of, cutoff_epoch_value(as_of, months))
+        _publish(spark, f"{aside}/{name}", f"{root.rstrip('/')}/{rel}", tag)
+
+
 def read_snapshot(spark: SparkSession, root: str, rel: str, schema: T.StructType) -> DataFrame:
     return read_csv_typed(spark, f"{root.rstrip('/')}/{rel}", schema).withColumn(
         "path", F.lit(rel))

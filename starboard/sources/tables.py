@@ -135,21 +135,23 @@ def load_truncate(df: DataFrame, root: str, name: str, allow_empty: bool = False
     return write_table(df, root, name, allow_empty=allow_empty)
 
 
-def load_with_count(df: DataFrame, root: str, name: str) -> DataFrame:
+def load_with_count(df: DataFrame, root: str, name: str, offered: int | None = None) -> DataFrame:
     """Load ``df`` as the table's contents and report rows loaded out of rows offered.
 
     The offered rows are counted while they are written (an observed metric,
     no second pass over the input); the loaded rows are counted on the table.
-    A mismatch raises after the report is built.
+    ``offered`` gives that number where ``df`` has passed a stage that could lose rows.
+    The report is kept as table ``<name>_report``; a mismatch raises once it is written.
     """
     spark = df.sparkSession
     obs = Observation(f"offered_{name}")
     table = write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name)
-    offered = int(obs.get["rows"])
+    offered = int(obs.get["rows"]) if offered is None else offered
     loaded = table.count()
     report = spark.createDataFrame(
         [(name, offered, loaded, offered == loaded)],
         "table_name string, rows_offered bigint, rows_loaded bigint, ok boolean")
+    report = write_table(report, root, f"{name}_report")
     if offered != loaded:
         raise LoadMismatch(f"{name}: loaded {loaded} of {offered} rows")
     return report
