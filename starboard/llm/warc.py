@@ -30,6 +30,8 @@ from starboard.session import work_dir
 SEGMENT_BYTES, CHUNK_BYTES = 16_384, 4_096
 #: Records in one archive file at most; with the segment length this bounds a file.
 RECORDS_PER_FILE = 4_096
+#: Bytes of records or pages handed to Spark at a time.
+BATCH_BYTES = 4 << 20
 END = b"\r\n\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked" + END
 PROFILE = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -99,7 +101,7 @@ def _write_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        row["record_id"], row["refers_to"]):
                 records.append(record)
                 size += len(record)
-            if size > 16 << 20:
+            if size > BATCH_BYTES:
                 yield pa.record_batch([pa.array(records, pa.binary())], ["value"])
                 records, size = [], 0
         yield pa.record_batch([pa.array(records, pa.binary())], ["value"])
@@ -165,29 +167,17 @@ def _uuid(value: str | None) -> str | None:
     return value[len("<urn:uuid:"):-1] if value else None
 
 
-def _parse_archives(segmented: bool):
-    """Rows of the records that are, or are not, segments of a longer one."""
-    columns = [f.split()[0] for f in RECORD.split(", ")]
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("page_id", pa.int64()),
-                           ("url", pa.string()), ("refers_to", pa.string()), ("segment", pa.int32()),
-                           ("total", pa.int64()), ("block", pa.binary())])
-        for batch in batches:
-            for content in batch.column("content"):
-                rows = []
-                for head, block in parse_records(gzip.decompress(content.as_py())):
-                    number = head.get("warc-segment-number")
-                    if (number is not None) != segmented:
-                        continue
-                    page, total = head.get("page-id"), head.get("warc-segment-total-length")
-                    rows.append(dict(zip(columns, (
-                        _uuid(head.get("warc-segment-origin-id") or head["warc-record-id"]),
-                        head["warc-type"], page and int(page), head.get("warc-target-uri"),
-                        _uuid(head.get("warc-refers-to")), number and int(number),
-                        total and int(total), block), strict=True)))
-                yield pa.RecordBatch.from_pylist(rows, types)
-    return parse
+def _records(archive: bytes, segmented: bool) -> Iterator[dict]:
+    """The records that are, or are not, segments of a longer one."""
+    for head, block in parse_records(archive):
+        number = head.get("warc-segment-number")
+        if (number is not None) != segmented:
+            continue
+        page, total = head.get("page-id"), head.get("warc-segment-total-length")
+        yield {"record_id": _uuid(head.get("warc-segment-origin-id") or head["warc-record-id"]),
+               "record_type": head["warc-type"], "page_id": page and int(page),
+               "url": head.get("warc-target-uri"), "refers_to": _uuid(head.get("warc-refers-to")),
+               "segment": number and int(number), "total": total and int(total), "block": block}
 
 
 def _as_page(row: dict, message: bytes, whole: bool) -> dict:
@@ -197,14 +187,40 @@ def _as_page(row: dict, message: bytes, whole: bool) -> dict:
             "complete": payload is not None or row["record_type"] == "revisit"}
 
 
+RECORD_TYPES = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("page_id", pa.int64()),
+                          ("url", pa.string()), ("refers_to", pa.string()), ("segment", pa.int32()),
+                          ("total", pa.int64()), ("block", pa.binary())])
 PAGE_TYPES = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("page_id", pa.int64()),
                         ("url", pa.string()), ("refers_to", pa.string()), ("payload", pa.binary()),
                         ("payload_digest", pa.string()), ("complete", pa.bool_())])
 
 
+def _batches(rows: Iterator[dict], data: str, types: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``BATCH_BYTES`` of column ``data``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[data] or b"")
+        if size > BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, types)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, types)
+
+
 def _whole_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages of archives that are one record each."""
+    for batch in batches:
+        for content in batch.column("content"):
+            records = _records(gzip.decompress(content.as_py()), segmented=False)
+            yield from _batches((_as_page(r, r["block"], True) for r in records), "payload", PAGE_TYPES)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of archives that are segments of a longer one."""
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([_as_page(r, r["block"], True) for r in batch.to_pylist()], PAGE_TYPES)
+        for content in batch.column("content"):
+            records = _records(gzip.decompress(content.as_py()), segmented=True)
+            yield from _batches(records, "block", RECORD_TYPES)
 
 
 def _reassemble(records: pa.Table) -> pa.Table:
@@ -225,8 +241,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     is false and ``payload`` null.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    whole = files.mapInArrow(_parse_archives(False), RECORD).mapInArrow(_whole_pages, PAGE)
-    parts = files.mapInArrow(_parse_archives(True), RECORD)
+    whole = files.mapInArrow(_whole_pages, PAGE)
+    parts = files.mapInArrow(_segments, RECORD)
     return whole.unionByName(parts.groupBy("record_id").applyInArrow(_reassemble, PAGE))
 
 
