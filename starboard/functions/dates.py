@@ -81,10 +81,10 @@ def epoch_to_iso(t) -> Column:
 
 def epoch_day(t) -> Column:
     """The UTC date of epoch seconds; times beyond the years 1 to 9999 count as the
-    first or last day of that span, so that a mistaken unit cannot fail a job."""
+    first or last day of that span, so that a mistaken unit cannot fail a job. Null stays null."""
     day = F.floor(_col(t) / SECONDS_PER_DAY)
-    return F.date_from_unix_date(F.least(F.greatest(day, F.lit(-719_162)), F.lit(2_932_896))
-                                 .cast("int"))
+    bounded = F.least(F.greatest(day, F.lit(-719_162)), F.lit(2_932_896))
+    return F.when(day.isNotNull(), F.date_from_unix_date(bounded.cast("int")))
 
 
 def review_day(t) -> Column:

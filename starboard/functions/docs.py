@@ -113,6 +113,13 @@ def parse_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     return out.withColumn("reason", reason).drop("__malformed")
 
 
+def insertion_seconds(id_col: str = "_id") -> Column:
+    """Epoch seconds at which a document was inserted: the first 8 hex digits of its
+    identifier, null for identifiers of another form."""
+    return F.when(F.col(id_col).rlike("^[0-9a-fA-F]{8}"),
+                  F.conv(F.substring(id_col, 1, 8), 16, 10).cast("long"))
+
+
 def json_kind(v: Column) -> Column:
     """JSON type name of a parsed value: array, boolean, number, object, string, or null."""
     kind = F.schema_of_variant(v)

@@ -77,15 +77,18 @@ def rating_histogram(reviews: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("reviews")))
 
 
-def daily_partials(reviews: DataFrame) -> DataFrame:
+def daily_partials(reviews: DataFrame, keep_null_key: bool = False) -> DataFrame:
     """Per (asin, review_day) partial statistics from which any trailing window recombines.
 
     ``review_day`` is the UTC date of ``unixReviewTime - 1``; rows with
     ``review_day >= date(c)`` are exactly the rows with ``unixReviewTime > c``
-    for a cutoff ``c`` at UTC midnight.
+    for a cutoff ``c`` at UTC midnight. ``keep_null_key`` keeps the reviews without an asin,
+    for rankings that must fail on them.
     """
     rating = clean_rating("overall")
-    return (reviews.where(F.col("asin").isNotNull() & F.col("unixReviewTime").isNotNull())
+    if not keep_null_key:
+        reviews = reviews.where(F.col("asin").isNotNull())
+    return (reviews.where(F.col("unixReviewTime").isNotNull())
             .groupBy("asin", review_day("unixReviewTime").alias("review_day"))
             .agg(F.sum(rating).alias("rating_sum"),
                  F.count(rating).cast("long").alias("rated"),
@@ -94,10 +97,6 @@ def daily_partials(reviews: DataFrame) -> DataFrame:
                  F.max("unixReviewTime").cast("long").alias("max_time")))
 
 
-def partial_columns() -> list[str]:
-    return ["rating_sum", "rated", "reviews", "min_time", "max_time"]
-
-
 def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
     """Add up partial statistics over ``keys`` (still partials)."""
     return partials.groupBy(*keys).agg(

@@ -80,6 +80,14 @@ def current_board(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return inputs.board(spark, data_dir)
 
 
+def upsert_board(spark: SparkSession, data_dir: str, root: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the leaderboard. It is written out first: the key check, the
+    board's unmatched rows and the new rows all need it."""
+    batch = tables.write_table(batch, root, f"{BOARD_TABLE}_batch")
+    merged = upsert(current_board(spark, data_dir, root), batch, "asin")
+    return tables.write_table(merged.select(*BOARD_FIELDS), root, BOARD_TABLE)
+
+
 # ---------------------------------------------------------------- one-date jobs
 
 def filter_trailing_window(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
@@ -90,8 +98,11 @@ def filter_trailing_window(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 def trailing_window_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
                             ) -> DataFrame:
-    """Window statistics of every product reviewed after the run date's cutoff."""
-    return window_summary(inputs.reviews(spark, data_dir), as_of)
+    """Window statistics of every product reviewed after the run date's cutoff.
+
+    As in every product summary, reviews without an asin belong to no product.
+    """
+    return stats.product_summary(inputs.reviews(spark, data_dir).where(trailing_window_filter(as_of)))
 
 
 def publish_top(result: DataFrame, root: str, pipeline: str, as_of) -> str:
@@ -132,9 +143,8 @@ def upsert_by_key(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                   out_root: str | None = None) -> DataFrame:
     """Upsert every product's window figures into the leaderboard keyed on asin."""
     root = inputs.output_root(spark, "upsert_by_key", out_root)
-    batch = board_batch(window_summary(inputs.reviews(spark, data_dir), as_of), as_of)
-    merged = upsert(current_board(spark, data_dir, root), batch, "asin")
-    return tables.write_table(merged.select(*BOARD_FIELDS), root, BOARD_TABLE)
+    return upsert_board(spark, data_dir, root,
+                        board_batch(window_summary(inputs.reviews(spark, data_dir), as_of), as_of))
 
 
 def daily_upsert_board(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -144,9 +154,8 @@ def daily_upsert_board(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     The board is keyed on asin, never on the per-run game_id.
     """
     root = inputs.output_root(spark, "daily_upsert_board", out_root)
-    batch = board_batch(winners(inputs.reviews(spark, data_dir), as_of), as_of)
-    merged = upsert(current_board(spark, data_dir, root), batch, "asin")
-    return tables.write_table(merged.select(*BOARD_FIELDS), root, BOARD_TABLE)
+    return upsert_board(spark, data_dir, root,
+                        board_batch(winners(inputs.reviews(spark, data_dir), as_of), as_of))
 
 
 def board_changes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -166,12 +175,60 @@ def daily_run_dates(runs: DataFrame, dag_id: str = DAILY_DAG) -> DataFrame:
             .select(utc_date("logical_date").alias("as_of")).distinct())
 
 
+def top_k_of_segments(segments: DataFrame, buckets: DataFrame, most: int, k: int = DEFAULT_K
+                      ) -> DataFrame:
+    """The k best products of every bucket, from segments of buckets with unchanged figures.
+
+    ``segments`` has asin, the first and last 0-based bucket (``__lo``, ``__hi``) and the
+    figures, ``avg_note`` among them; a product's segments do not overlap. ``buckets`` lists
+    the 1-based ``bucket`` numbers, of which there are at most ``most``. Adds ``__rank``.
+    """
+    figures = [c for c in segments.columns if c not in ("asin", "__lo", "__hi")]
+    # Every segment is cut into its canonical dyadic blocks (at most two per level,
+    # as in a segment tree), the top k of each block is kept, and a date's top k is
+    # taken among the blocks that contain it: each segment covering a date lies in
+    # exactly one of them. This costs segments x log(dates) rows instead of
+    # products x dates.
+    levels = max(most, 1).bit_length()
+    blocks = segments.select(
+        "*", F.explode(F.array(*[
+            F.struct(F.lit(level).alias("level"), edge.alias("block"), F.lit(side).alias("side"))
+            for level in range(levels + 1)
+            for side, edge in (
+                (0, F.shiftright(F.col("__lo") + (1 << level) - 1, level)),
+                (1, F.shiftright(F.col("__hi") + 1, level) - 1))])).alias("__b"))
+    flat = blocks.select("asin", "__lo", "__hi", *figures, "__b.level", "__b.block", "__b.side")
+    # Block b of level l spans [b << l, ((b + 1) << l) - 1]; it is canonical when it
+    # lies inside the segment and its parent does not.
+    inside = F.expr("shiftleft(block, level) >= __lo AND shiftleft(block + 1, level) - 1 <= __hi")
+    parent_inside = F.expr("shiftleft(shiftright(block, 1), level + 1) >= __lo AND "
+                           "shiftleft(shiftright(block, 1) + 1, level + 1) - 1 <= __hi")
+    left_block = F.expr("shiftright(__lo + shiftleft(1, level) - 1, level)")
+    canonical = (flat.where(inside & ~parent_inside
+                            & ((F.col("side") == 0) | (F.col("block") != left_block)))
+                 .select("asin", "level", "block", *figures))
+    block_rank = F.row_number().over(
+        Window.partitionBy("level", "block").orderBy(*best_first()))
+    block_best = canonical.withColumn("__rank", block_rank).where(
+        F.col("__rank") <= k).drop("__rank")
+    # The blocks that contain each date: one per level.
+    date_blocks = buckets.select(
+        "bucket", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")).withColumn(
+        "block", F.expr("shiftright(bucket - 1, level)"))
+    candidates = block_best.join(
+        broadcast_if_bounded(date_blocks, most * (levels + 1)), ["level", "block"])
+    ranked = candidates.withColumn(
+        "__rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*best_first())))
+    return ranked.where(F.col("__rank") <= k)
+
+
 def top_k_for_dates(partials: DataFrame, dates: DataFrame, k: int = DEFAULT_K,
                     months: int = DEFAULT_MONTHS) -> DataFrame:
     """The top k of every run date in ``dates`` from per-(asin, review_day) partials.
 
     ``dates`` has one row per run date (``as_of``); it is bounded by the calendar,
-    not by the data. Returns as_of, position, game_id, asin and the statistics.
+    not by the data. Returns as_of, position, game_id, asin and the statistics. As for a
+    single run date, a null asin inside a window fails the job.
     """
     spark = partials.sparkSession
     cuts = dates.select("as_of", months_back(F.col("as_of"), months).alias("cutoff_date"))
@@ -197,7 +254,8 @@ def top_k_for_dates(partials: DataFrame, dates: DataFrame, k: int = DEFAULT_K,
         .alias("__day"), "bucket")
     # Review days on or after the last cutoff all fall into the last bucket.
     day = F.least(F.col("review_day"), F.lit(span["last"]))
-    bucketed = (partials.where(F.col("review_day") >= F.lit(span["first"]))
+    seen = partials.where(F.col("review_day") >= F.lit(span["first"]))
+    bucketed = (require_not_null(seen, ["asin"], "trailing window")
                 .withColumn("__day", day)
                 .join(broadcast_if_bounded(calendar, span_days), "__day")
                 .groupBy("asin", "bucket")
@@ -223,44 +281,7 @@ def top_k_for_dates(partials: DataFrame, dates: DataFrame, k: int = DEFAULT_K,
         (F.col("bucket") - 1).alias("__hi"),
         F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_note"),
         F.col("user_number").cast("long"), "oldest_note", "latest_note")
-    # Every segment is cut into its canonical dyadic blocks (at most two per level,
-    # as in a segment tree), the top k of each block is kept, and a date's top k is
-    # taken among the blocks that contain it: each segment covering a date lies in
-    # exactly one of them. This costs segments x log(dates) rows instead of
-    # products x dates.
-    levels = max(span_days, 1).bit_length()
-    blocks = segments.select(
-        "*", F.explode(F.array(*[
-            F.struct(F.lit(level).alias("level"), edge.alias("block"), F.lit(side).alias("side"))
-            for level in range(levels + 1)
-            for side, edge in (
-                (0, F.shiftright(F.col("__lo") + (1 << level) - 1, level)),
-                (1, F.shiftright(F.col("__hi") + 1, level) - 1))])).alias("__b"))
-    flat = blocks.select("asin", "__lo", "__hi", "avg_note", "user_number", "oldest_note",
-                         "latest_note", "__b.level", "__b.block", "__b.side")
-    # Block b of level l spans [b << l, ((b + 1) << l) - 1]; it is canonical when it
-    # lies inside the segment and its parent does not.
-    inside = F.expr("shiftleft(block, level) >= __lo AND shiftleft(block + 1, level) - 1 <= __hi")
-    parent_inside = F.expr("shiftleft(shiftright(block, 1), level + 1) >= __lo AND "
-                           "shiftleft(shiftright(block, 1) + 1, level + 1) - 1 <= __hi")
-    left_block = F.expr("shiftright(__lo + shiftleft(1, level) - 1, level)")
-    canonical = (flat.where(inside & ~parent_inside
-                            & ((F.col("side") == 0) | (F.col("block") != left_block)))
-                 .select("asin", "level", "block", "avg_note", "user_number", "oldest_note",
-                         "latest_note"))
-    block_rank = F.row_number().over(
-        Window.partitionBy("level", "block").orderBy(*best_first()))
-    block_best = canonical.withColumn("__rank", block_rank).where(
-        F.col("__rank") <= k).drop("__rank")
-    # The blocks that contain each date: one per level.
-    date_blocks = bounds.select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")).withColumn(
-        "block", F.expr("shiftright(bucket - 1, level)"))
-    candidates = block_best.join(
-        broadcast_if_bounded(date_blocks, span_days * (levels + 1)), ["level", "block"])
-    ranked = candidates.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*best_first())))
-    best = ranked.where(F.col("__rank") <= k).drop("__rank")
+    best = top_k_of_segments(segments, bounds.select("bucket"), span_days, k).drop("__rank")
     numbered = best.withColumn(
         "game_id", F.dense_rank().over(Window.partitionBy("bucket").orderBy("asin")).cast("long"))
     positioned = numbered.withColumn(
@@ -277,7 +298,7 @@ def top_k_for_dates(partials: DataFrame, dates: DataFrame, k: int = DEFAULT_K,
 def backfill_top15_by_run(spark: SparkSession, data_dir: str, k: int = DEFAULT_K
                           ) -> DataFrame:
     """The daily top 15 of every daily run date of the run calendar, as one table."""
-    partials = stats.daily_partials(inputs.reviews(spark, data_dir))
+    partials = stats.daily_partials(inputs.reviews(spark, data_dir), keep_null_key=True)
     dates = daily_run_dates(inputs.dag_runs(spark, data_dir))
     return top_k_for_dates(partials, dates, k)
 
@@ -337,5 +358,6 @@ def board_replay(spark: SparkSession, data_dir: str, out_root: str | None = None
     """Replay the daily upserts of every daily run date onto the published board."""
     root = inputs.output_root(spark, "board_replay", out_root)
     won = backfill_top15_by_run(spark, data_dir)
+    won = tables.write_table(won, root, "dated_winners")  # the upsert needs it three times
     merged = replay_board(current_board(spark, data_dir, root), won)
     return tables.write_table(merged.select(*BOARD_FIELDS), root, BOARD_TABLE)

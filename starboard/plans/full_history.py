@@ -14,7 +14,9 @@ chunks. A hot product is thereby written by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import (
@@ -27,7 +29,8 @@ from starboard.operators.projection import (
     require_not_null,
 )
 from starboard.operators.ranking import (
-    DEFAULT_K, dense_ids, positions_best_first, top_k as take_top_k, with_dense_ids,
+    DEFAULT_K, best_first, dense_ids, positions_best_first, sequential_positions,
+    top_k as take_top_k, with_dense_ids,
 )
 from starboard.plans import inputs
 from starboard.schemas import (
@@ -36,7 +39,7 @@ from starboard.schemas import (
 )
 from starboard.session import shuffle_partitions
 from starboard.sources import files, tables
-from starboard.sources.collection import scan_collection as scan, table_file
+from starboard.sources.collection import read_reviews, scan_collection as scan, table_file
 
 #: Largest number of warehouse rows one task generates for one product.
 ROWS_PER_CHUNK = 1 << 18
@@ -111,6 +114,39 @@ def first_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     return table
 
 
+def load_source_to_table(spark: SparkSession, location: str, root: str, fmt: str = "parquet",
+                         options: dict | None = None, table_name: str = "datalake.video_games"
+                         ) -> DataFrame:
+    """Full load of reviews in any format that Spark reads into a table queried by name.
+
+    The rows are written under ``root`` first; the name moves to them only once they have
+    passed every check, so a failed load leaves the table as it was. Without the table it is
+    created, with its database. Returns the table.
+    """
+    rows = first_load_rows(read_reviews(spark, location, fmt, options))
+    tables.load_truncate(conform(rows), root, WAREHOUSE_TABLE)
+    path = tables.current_version(spark, root, WAREHOUSE_TABLE)
+    name = [f"`{part}`" for part in table_name.split(".")]
+    if len(name) > 1:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {'.'.join(name[:-1])}")
+    if spark.catalog.tableExists(table_name):
+        spark.sql(f"ALTER TABLE {'.'.join(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table_name)
+    else:
+        spark.catalog.createTable(table_name, path=path, source="parquet", schema=WAREHOUSE_SCHEMA)
+    return spark.table(table_name)
+
+
+def load_export_to_table(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                         table_name: str = "datalake.video_games") -> DataFrame:
+    """Export the collection as JSON lines, null fields left out, and load the export into
+    the named table."""
+    root = inputs.output_root(spark, "load_export_to_table", out_root)
+    export = f"{root}/export-{uuid.uuid4().hex[:12]}"
+    inputs.reviews(spark, data_dir).write.json(export)
+    return load_source_to_table(spark, export, root, "json", {"mode": "FAILFAST"}, table_name)
+
+
 def load_staged_csv(spark: SparkSession, data_dir: str, out_root: str | None = None
                     ) -> DataFrame:
     """Full load through a staged CSV: export in staging column order, load back by name."""
@@ -149,9 +185,13 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with its product's figures attached, narrowed to the warehouse
     columns by name (an unknown name is an error)."""
-    reviews = inputs.reviews(spark, data_dir)
-    ids = dense_ids(reviews)
-    attached = stats.attach_product_stats(reviews, STAT_FIELDS).join(ids, "asin", "left")
+    reviews = inputs.reviews(spark, data_dir).select("asin", "overall", "unixReviewTime")
+    # Reviews without an asin are numbered last, so that they shift no product's id.
+    numbered = sequential_positions(stats.group_stats(reviews, keep_null_key=True),
+                                    [F.asc_nulls_last("asin")], "game_id")
+    figures = numbered.select(F.col("asin").alias("__key"), *STAT_FIELDS,
+                              F.when(F.col("asin").isNotNull(), F.col("game_id")).alias("game_id"))
+    attached = reviews.join(figures, reviews["asin"].eqNullSafe(figures["__key"]))
     return keep_columns(attached, WAREHOUSE_FIELDS)
 
 
@@ -207,8 +247,6 @@ def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The k best-rated products over the whole history, with positions 1..k."""
-    from pyspark.sql import Window
-    from starboard.operators.ranking import best_first
     summary = stats.product_summary(inputs.reviews(spark, data_dir))
     best = take_top_k(summary, k)
     # At most k rows: the unpartitioned numbering window is bounded.
@@ -218,7 +256,6 @@ def top_k(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
 
 def dense_id_top_k(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The k full-history winners, numbered 1..k by key after the limit."""
-    from pyspark.sql import Window
     summary = stats.product_summary(inputs.reviews(spark, data_dir))
     best = take_top_k(summary, k)
     return best.select("asin", *STAT_FIELDS,

@@ -17,17 +17,19 @@ three equi-join lookups into that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starboard.functions.dates import DEFAULT_MONTHS, epoch_day, months_back, review_day, utc_date
-from starboard.functions.docs import json_kind, parse_docs, with_single_object
+from starboard.functions.docs import insertion_seconds, json_kind, parse_docs, with_single_object
 from starboard.operators import stats
+from starboard.operators.ranking import dense_ids
 from starboard.operators.sizing import broadcast_if_bounded
 from starboard.operators.upsert import latest_per_key, upsert
 from starboard.plans import inputs
 from starboard.plans.daily import DAILY_DAG, TOP_COLUMNS, daily_run_dates, top_k_for_dates
-from starboard.schemas import REVIEW_FIELDS
+from starboard.schemas import REVIEW_DOCS_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA
 from starboard.sources import files, tables
 
 #: Columns of a parsed staged line.
@@ -36,6 +38,10 @@ PARSED_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", *REVIEW_FIEL
 QUARANTINE_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", "doc"]
 #: Fields that a product's figures depend on.
 FIGURE_FIELDS = ["_id", "asin", "overall", "unixReviewTime"]
+#: Table of the merged review collection.
+COLLECTION_TABLE = "collection"
+#: Parts that tables of product figures are kept in.
+PRODUCT_PARTS = 32
 #: Table of per-(asin, review_day) partial statistics kept current across merges.
 PARTIALS_TABLE = "daily_partials"
 
@@ -73,6 +79,42 @@ def latest_deliveries(valid: DataFrame, fields: list[str] = REVIEW_FIELDS) -> Da
                           [F.col("ingested_at"), F.col("doc_seq")])
 
 
+def insertion_month(id_col: str = "_id") -> Column:
+    """Month in which a document was inserted (``yyyy-MM``), from the epoch seconds that its
+    identifier begins with; ``other`` for identifiers of another form."""
+    day = epoch_day(insertion_seconds(id_col))
+    return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("other"))
+
+
+def merge_into_table(spark: SparkSession, reviews: DataFrame, deliveries: DataFrame, root: str,
+                     version: str | None = None) -> DataFrame:
+    """Merge valid lines into the table ``collection`` under ``root``, which starts as
+    ``reviews``; return its reviews.
+
+    The table is kept by insertion month, and only months with a delivered ``_id`` are
+    written again. Each row keeps the stamps of the delivery it came from, so an older line
+    that arrives in a later merge still loses.
+    """
+    stamps = [REVIEW_DOCS_SCHEMA["ingested_at"], REVIEW_DOCS_SCHEMA["doc_seq"]]
+    schema = T.StructType(REVIEW_SCHEMA.fields + stamps)
+    if version is None or not tables.has_version(spark, root, COLLECTION_TABLE, version):
+        new = tables.write_table(latest_deliveries(deliveries).select(*schema.names), root, "merging")
+        months = None
+        if tables.table_exists(spark, root, COLLECTION_TABLE):
+            # One row per month of the collection's life.
+            months = [r[0] for r in new.select(insertion_month()).distinct().collect()]
+            current = tables.read_parts(spark, root, COLLECTION_TABLE, schema, months)
+        else:
+            current = reviews.select(*REVIEW_FIELDS, *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                       for f in stamps])
+        ids = new.select("_id")
+        rivals = new.unionByName(current.join(ids, "_id", "left_semi"))
+        merged = current.join(ids, "_id", "left_anti").unionByName(latest_deliveries(rivals))
+        tables.replace_parts(merged.select(*schema.names), root, COLLECTION_TABLE,
+                             insertion_month(), months, version)
+    return tables.read_parts(spark, root, COLLECTION_TABLE, schema).select(*REVIEW_FIELDS)
+
+
 def merge_into_collection(collection: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The collection with each delivered ``_id`` replaced whole by its latest line."""
     winners = latest_deliveries(deliveries).select(*REVIEW_FIELDS)
@@ -83,27 +125,34 @@ def refresh_table(spark: SparkSession, collection: DataFrame, deliveries: DataFr
                   name: str, build, refresh) -> DataFrame:
     """Bring table ``name`` up to date with ``deliveries``: ``refresh`` gets the table, the
     collection as the last refresh left it, and the new winning lines. Without the table,
-    ``build`` makes it from the collection first.
+    ``build`` makes it from the collection first. The table is kept in parts by a hash of
+    the asin, and only parts with a touched product are written again.
 
     The lines applied so far are kept beside the table (``<name>_applied``), as a review
     that moved to another product must leave the group that last counted it. They are
     written after the table, so a refresh that failed in between has to be run again with
     its deliveries before others follow.
     """
+    part = F.pmod(F.xxhash64("asin"), F.lit(PRODUCT_PARTS)).cast("string")
     reviews = collection.select(*FIGURE_FIELDS)
+    schema = build(reviews).schema
     new = deliveries.select(*FIGURE_FIELDS, "ingested_at", "doc_seq")
     if tables.table_exists(spark, root, name):
-        table = tables.read_table(spark, root, name)
         applied = tables.read_table(spark, root, f"{name}_applied")
         reviews = upsert(reviews, applied.select(*FIGURE_FIELDS), "_id", check=False)
         latest = latest_deliveries(applied.unionByName(new), FIGURE_FIELDS)
     else:
-        table = tables.write_table(build(reviews), root, name)
+        tables.replace_parts(build(reviews), root, name, part)
         latest = latest_deliveries(new, FIGURE_FIELDS)
         tables.write_table(latest.limit(0), root, f"{name}_applied")
     latest = tables.write_table(latest, root, f"{name}_latest")
     winners = latest.join(new.select("_id").distinct(), "_id", "left_semi").select(*FIGURE_FIELDS)
-    table = tables.write_table(refresh(table, reviews, winners), root, name)
+    replaced = reviews.join(winners.select("_id"), "_id", "left_semi")
+    touched = [r[0] for r in replaced.unionByName(winners).where(F.col("asin").isNotNull())
+               .select(part).distinct().collect()]  # at most PRODUCT_PARTS
+    table = tables.read_parts(spark, root, name, schema, touched)
+    table = tables.replace_parts(refresh(table, reviews, winners).where(part.isin(touched)), root,
+                                 name, part, touched)
     tables.write_table(latest, root, f"{name}_applied")
     return table
 
@@ -273,11 +322,49 @@ def merge_review_docs(spark: SparkSession, data_dir: str, out_root: str | None =
     parsed = staged_lines(spark, data_dir, root)
     tables.write_table(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                        root, "quarantine")
-    collection = (tables.read_table(spark, root, "collection")
-                  if tables.table_exists(spark, root, "collection")
-                  else inputs.reviews(spark, data_dir))
-    merged = merge_into_collection(collection, valid_reviews(parsed))
-    return tables.write_table(merged, root, "collection")
+    return merge_into_table(spark, inputs.reviews(spark, data_dir), valid_reviews(parsed), root)
+
+
+def row_digest(fields: list[str] = REVIEW_FIELDS) -> Column:
+    """SHA-256 of a review's fields, alike for maps with the same entries in any order."""
+    as_compared = {"style": F.array_sort(F.map_entries("style")), "overall": F.col("overall") + F.lit(0.0)}
+    return F.sha2(F.to_json(F.struct(*[as_compared.get(c, F.col(c)).alias(c) for c in fields]),
+                            {"ignoreNullFields": "false"}), 256)
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str, out_root: str | None = None
+                         ) -> DataFrame:
+    """Account for every staged line of each batch: rejected, superseded by a later delivery,
+    or inserted, updated or found unchanged by the merge. Rows are compared by digest, so no
+    review text is shuffled."""
+    root = inputs.output_root(spark, "reconcile_deliveries", out_root)
+    lines = tables.write_table(parsed_lines(inputs.review_docs(spark, data_dir)).select(
+        "batch_name", "reason", "_id", "ingested_at", "doc_seq", row_digest().alias("digest")),
+        root, "line_digests")
+    last = latest_per_key(valid_reviews(lines), "_id", [F.col("ingested_at"), F.col("doc_seq")])
+    held = inputs.reviews(spark, data_dir).select("_id", row_digest().alias("held"))
+    merged = last.join(held, "_id", "left").groupBy("batch_name").agg(
+        F.count_if(F.col("held").isNull()).alias("inserted"),
+        F.count_if(F.col("held") != F.col("digest")).alias("updated"),
+        F.count_if(F.col("held") == F.col("digest")).alias("unchanged"))
+    offered = lines.groupBy("batch_name").agg(F.count(F.lit(1)).alias("offered"),
+                                              F.count("reason").alias("rejected"))
+    won = {c: F.coalesce(c, F.lit(0).cast("long")) for c in ("inserted", "updated", "unchanged")}
+    return offered.join(merged, "batch_name", "left").select(
+        "batch_name", "offered", "rejected",
+        (F.col("offered") - F.col("rejected") - sum(won.values())).alias("superseded"),
+        *[c.alias(name) for name, c in won.items()])
+
+
+def remap_game_ids(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Each product's game_id before and after the staged lines are merged; null where the
+    product is new or has lost its last review."""
+    root = inputs.output_root(spark, "remap_game_ids", out_root)
+    valid = valid_reviews(staged_lines(spark, data_dir, root, keep_doc=False))
+    before = inputs.reviews(spark, data_dir).select("_id", "asin")
+    after = upsert(before, latest_deliveries(valid, ["_id", "asin"]).select("_id", "asin"), "_id", check=False)
+    return dense_ids(before, name="old_game_id").join(
+        dense_ids(after, name="new_game_id"), "asin", "full").select("asin", "old_game_id", "new_game_id")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,12 +421,7 @@ def restate_late_runs(spark: SparkSession, data_dir: str, out_root: str | None =
         affected = tables.write_table(affected_run_dates(bounds, run_dates), root,
                                       "affected_dates")
     collection = inputs.reviews(spark, data_dir)
-    if tables.table_exists(spark, root, PARTIALS_TABLE):
-        # A maintained partials table: only the groups the merge touches are
-        # aggregated again.
-        partials = maintained_partials(spark, collection, valid, root)
-    else:
-        partials = stats.daily_partials(merge_into_collection(collection, valid))
+    partials = stats.daily_partials(merge_into_collection(collection, valid), keep_null_key=True)
     restated = top_k_for_dates(partials, affected)
     written = tables.write_table(restated, root, "restated_top15")
     files.publish_snapshots(written.select("as_of", *TOP_COLUMNS), root, "daily_update")
@@ -371,5 +453,5 @@ def refresh_product_summary(spark: SparkSession, data_dir: str, out_root: str |
 
 __all__ = ["DAILY_DAG", "ingest_review_docs", "quarantine_bad_reviews",
            "review_validation_report", "infer_sparse_schema", "merge_review_docs",
-           "late_arrivals", "restate_late_runs", "refresh_day_partials",
-           "refresh_product_summary"]
+           "reconcile_deliveries", "remap_game_ids", "late_arrivals", "restate_late_runs",
+           "refresh_day_partials", "refresh_product_summary"]

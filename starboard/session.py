@@ -7,7 +7,6 @@ they are stored.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -90,7 +89,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def exists_locally(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(local_path(path))

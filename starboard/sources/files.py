@@ -28,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "lineSep": "\n",
+    # Quoted line breaks make a CSV file unsplittable: one task reads each file whole.
+    "maxRecordsPerFile": "1000000",
 }
 
 CSV_READ_OPTIONS = {

@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from starboard.plans import inputs
 from starboard.plans.staged import (
-    PARSED_COLUMNS, QUARANTINE_COLUMNS, merge_into_collection, parsed_lines,
+    COLLECTION_TABLE, PARSED_COLUMNS, QUARANTINE_COLUMNS, merge_into_table, parsed_lines,
+    valid_reviews,
 )
-from starboard.schemas import REVIEW_DOCS_SCHEMA, REVIEW_SCHEMA
+from starboard.schemas import REVIEW_DOCS_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA
 from starboard.sources import tables
 from starboard.sources.collection import table_file
 from starboard.streaming.common import file_stream, read_batches, run_until_drained, write_batch
@@ -86,31 +87,28 @@ def streaming_dedup_docs(spark: SparkSession, data_dir: str, out_root: str | Non
                          max_files_per_trigger)
 
 
-DELIVERY_SCHEMA = T.StructType(
-    PARSED_SCHEMA.fields[:4] + REVIEW_SCHEMA.fields)
-
-
 def run_doc_merge(spark: SparkSession, source: str, collection: DataFrame, root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append each batch's valid deliveries (and quarantine its bad lines); the
-    collection is the base with every ``_id`` replaced by its latest delivery.
+    """Merge each batch's valid lines into the table ``collection`` (which starts as
+    ``collection``) and quarantine its bad ones; return the table once drained.
 
-    Once drained, the merged collection is written as the table ``collection``.
+    The table is current after every batch. Its versions are named after the batches, so a
+    replayed batch changes nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_lines(batch).persist()
         try:
-            write_batch(parsed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS),
-                        root, "deliveries", batch_id)
             write_batch(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                         root, "quarantine", batch_id)
+            merge_into_table(spark, collection, valid_reviews(parsed), root, f"{batch_id:012d}")
         finally:
             parsed.unpersist()
 
     stream = file_stream(spark, source, REVIEW_DOCS_SCHEMA, max_files_per_trigger)
     run_until_drained(stream, handle, f"{root}/_checkpoints/doc_merge")
-    deliveries = read_batches(spark, root, "deliveries", DELIVERY_SCHEMA)
-    return tables.write_table(merge_into_collection(collection, deliveries), root, "collection")
+    if not tables.table_exists(spark, root, COLLECTION_TABLE):
+        return collection.select(*REVIEW_FIELDS)  # no batch has arrived yet
+    return tables.read_parts(spark, root, COLLECTION_TABLE, REVIEW_SCHEMA)
 
 
 def streaming_merge_docs(spark: SparkSession, data_dir: str, out_root: str | None = None,

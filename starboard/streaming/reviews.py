@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from starboard.functions.dates import DEFAULT_AS_OF, DEFAULT_MONTHS, months_back
 from starboard.functions.ratings import clean_rating
 from starboard.operators import stats
+from starboard.operators.projection import require_not_null
 from starboard.operators.ranking import DEFAULT_K, rank_winners, top_k
 from starboard.plans import inputs
 from starboard.schemas import REVIEW_SCHEMA, STAT_FIELDS, TOP_FIELDS
@@ -102,17 +103,19 @@ def streaming_product_summary(spark: SparkSession, data_dir: str, out_root: str
 
 
 def day_partials(reviews: DataFrame) -> DataFrame:
-    return stats.daily_partials(reviews).select(*DAY_PARTIALS_SCHEMA.fieldNames())
+    return stats.daily_partials(reviews, keep_null_key=True).select(*DAY_PARTIALS_SCHEMA.fieldNames())
 
 
 def leaderboard_from_partials(partials: DataFrame, as_of, k: int = DEFAULT_K,
                               months: int = DEFAULT_MONTHS) -> DataFrame:
     """The run date's top k from per-(asin, review_day) partials.
 
-    ``review_day >= cutoff date`` selects exactly the reviews after the cutoff.
+    ``review_day >= cutoff date`` selects exactly the reviews after the cutoff. A null asin
+    among them fails the job.
     """
     cutoff_day = months_back(as_of, months)
     window = partials.where(F.col("review_day") >= cutoff_day)
+    window = require_not_null(window, ["asin"], "trailing window")
     summary = stats.partials_to_stats(window, ["asin"])
     return rank_winners(top_k(summary, k)).select(*TOP_FIELDS)
 

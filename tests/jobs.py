@@ -1,6 +1,6 @@
 """The library's batch jobs by name, as the tests call them."""
 
-from starboard.plans import calendar, daily, full_history, staged
+from starboard.plans import calendar, daily, full_history, staged, stays
 from starboard.streaming import reviews as stream_reviews
 
 JOBS = {
@@ -50,5 +50,7 @@ JOBS = {
     "board_history": daily.board_history,
     "streaming_product_summary": stream_reviews.streaming_product_summary,
     "refresh_leaderboard": stream_reviews.refresh_leaderboard,
+    "load_export_to_table": full_history.load_export_to_table,
+    "leaderboard_stays": stays.leaderboard_stays,
     "ingest_review_docs": staged.ingest_review_docs,
 }

@@ -112,3 +112,24 @@ def test_create_empty_table_then_load(spark, out):
     tables.load_truncate(df, out, "video_games")
     # Creating again keeps the loaded rows.
     assert tables.create_empty_table(spark, out, "video_games", WAREHOUSE_SCHEMA).count() == 1
+
+
+def test_a_named_table_survives_a_failed_load(spark, tmp_path):
+    """The reviews are made up: a good load, one without a product key, and another good one."""
+    def load(name, rows):
+        fields = "_id string, asin string, overall double, unixReviewTime long"
+        spark.createDataFrame(rows, fields).write.json(f"{tmp_path}/{name}")
+        return full_history.load_source_to_table(spark, f"{tmp_path}/{name}", f"{tmp_path}/out", "json",
+                                                 table_name="loads_test.reviews")
+
+    def counts():
+        return [r[0] for r in spark.sql("SELECT user_number FROM loads_test.reviews").collect()]
+
+    load("first", [("1", "A", 5.0, 86400)])
+    with pytest.raises(Exception, match="is null"):
+        load("second", [("1", "A", 5.0, 86400), ("2", None, 5.0, 86400)])
+    assert counts() == [1]
+    load("third", [("1", "A", 5.0, 86400), ("2", "A", 4.0, 86400)])
+    assert counts() == [2, 2]
+    spark.sql("DROP TABLE loads_test.reviews")
+    spark.sql("DROP DATABASE loads_test")

@@ -258,7 +258,7 @@ def test_refreshed_day_partials_match_python(spark, sf001, out):
     check(staged.refresh_day_partials(spark, sf001, root))
 
 
-def test_restate_from_maintained_partials_is_the_same(spark, sf001, out):
+def test_restating_ignores_what_its_folder_holds(spark, sf001, out):
     from compare import _norm, sorted_rows
 
     def rows(df):
@@ -270,3 +270,43 @@ def test_restate_from_maintained_partials_is_the_same(spark, sf001, out):
     maintained = staged.restate_late_runs(spark, sf001, root)
     assert plain.count() > 0
     assert rows(maintained) == rows(plain)
+
+
+@pytest.fixture(params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_every_delivered_line_is_accounted_for(spark, folder, out):
+    base = {r["_id"]: r for r in pq.read_table(f"{folder}/game_reviews.parquet").to_pylist()}
+    _, best = _merged_python(folder)
+    want = defaultdict(Counter)
+    for line in _docs(folder):
+        reason, fields = parse_line(line["doc"])
+        count = want[line["batch_name"]]
+        count["offered"] += 1
+        if reason is not None:
+            count["rejected"] += 1
+        elif best[fields["_id"]][0] != (line["ingested_at"], line["doc_seq"]):
+            count["superseded"] += 1
+        elif fields["_id"] not in base:
+            count["inserted"] += 1
+        else:
+            held = base[fields["_id"]]
+            same = all(_same(held[n], fields[n]) for n in REVIEW_FIELDS)
+            count["unchanged" if same else "updated"] += 1
+    rows = staged.reconcile_deliveries(spark, folder, out).collect()
+    names = ["offered", "rejected", "superseded", "inserted", "updated", "unchanged"]
+    assert {r.batch_name: [r[n] for n in names] for r in rows} == {
+        batch: [count[n] for n in names] for batch, count in want.items()}
+
+
+def test_game_ids_before_and_after_the_merge(spark, folder, out):
+    def ids(rows):
+        return {a: i for i, a in enumerate(sorted({r["asin"] for r in rows} - {None}), 1)}
+
+    old = ids(pq.read_table(f"{folder}/game_reviews.parquet", columns=["asin"]).to_pylist())
+    new = ids(_merged_python(folder)[0].values())
+    got = {r.asin: (r.old_game_id, r.new_game_id)
+           for r in staged.remap_game_ids(spark, folder, out).collect()}
+    assert got == {a: (old.get(a), new.get(a)) for a in old.keys() | new.keys()}

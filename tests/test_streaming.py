@@ -3,10 +3,14 @@ batch result, and no row counts twice."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 from compare import rows_of_arrow, sorted_rows
+from pyspark.sql import functions as F
 
 from starboard.plans import daily, full_history, staged
+from starboard.schemas import REVIEW_SCHEMA
 from starboard.sources import tables
 from starboard.streaming import docs as stream_docs
 from starboard.streaming import reviews as stream_reviews
@@ -87,3 +91,29 @@ def test_doc_streams_equal_batch(spark, sf001, tmp_path):
     merged = stream_docs.run_doc_merge(spark, str(src), full_history.inputs.reviews(spark, sf001),
                                        str(tmp_path / "merge"), 1)
     assert same_rows(merged, staged.merge_review_docs(spark, sf001, str(tmp_path / "b2")))
+
+
+def test_each_batch_reaches_the_collection(spark, out):
+    """The latest delivery wins across merges, only its month is rewritten, and a merge
+    that is repeated under its version changes nothing. The reviews are made up."""
+    ids = ["495c31dd" + "0" * 16, "5685c838" + "0" * 16, "no-object-id"]
+    fields = REVIEW_SCHEMA.fieldNames()
+
+    def lines(rows):
+        some = spark.createDataFrame(rows, "_id string, overall double, doc_seq long, ingested_at timestamp")
+        return some.select(*[F.col(c) if c in some.columns else F.lit(None).cast(REVIEW_SCHEMA[c].dataType).alias(c)
+                             for c in fields], "doc_seq", "ingested_at")
+
+    reviews = lines([(i, 1.0, 0, None) for i in ids]).select(*fields)
+
+    def merge(version, *rows):
+        got = staged.merge_into_table(spark, reviews, lines(list(rows)), out, version)
+        return {r[0]: r.overall for r in got.collect()}
+
+    first, last, odd = ids
+    late, early = dt.datetime(2016, 1, 2), dt.datetime(2016, 1, 1)
+    assert merge("0", (first, 2.0, 7, late)) == {first: 2.0, last: 1.0, odd: 1.0}
+    assert merge("1", (first, 3.0, 8, early), (odd, 4.0, 9, early)) == {first: 2.0, last: 1.0, odd: 4.0}
+    assert merge("1", (last, 5.0, 10, late)) == {first: 2.0, last: 1.0, odd: 4.0}
+    kept = tables._parts(spark, out, "collection")
+    assert kept["2016-01"].split("/")[0].startswith("v-0-") and kept["2009-01"].startswith("v-1-")
