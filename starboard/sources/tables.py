@@ -218,11 +218,14 @@ def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> bool:
     return True
 
 
-def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Every committed batch of an append-only table (one attempt per batch id)."""
+def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                  after: int = -1) -> DataFrame:
+    """Every committed batch of an append-only table later than batch ``after`` (one attempt
+    per batch id)."""
     first = {}
     for marker in _markers(spark, f"{table_path(root, name)}/_batches"):
-        first.setdefault(marker[:15], marker)
+        if int(marker.split("-")[1]) > after:
+            first.setdefault(marker[:15], marker)
     if not first:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(

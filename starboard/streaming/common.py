@@ -41,9 +41,10 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     tables.append_batch(df, root, name, batch_id)
 
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """All committed micro-batch outputs of ``name`` (empty if none yet)."""
-    return tables.read_appended(spark, root, name, schema)
+def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 after: int = -1) -> DataFrame:
+    """The committed micro-batch outputs of ``name`` later than batch ``after`` (empty if none)."""
+    return tables.read_appended(spark, root, name, schema, after)
 
 
 def run_until_drained(stream: DataFrame, handler, checkpoint: str) -> None:

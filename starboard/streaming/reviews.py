@@ -26,6 +26,9 @@ from starboard.sources import tables
 from starboard.sources.collection import table_file
 from starboard.streaming.common import file_stream, read_batches, run_until_drained, write_batch
 
+#: Number of batches after which the partial sums so far are added up.
+FOLD_EVERY = 16
+
 #: Partial sums per product, as the running summary table stores them.
 SUMMARY_PARTIALS_SCHEMA = T.StructType([
     T.StructField("asin", T.StringType()),
@@ -53,45 +56,44 @@ def product_partials(reviews: DataFrame) -> DataFrame:
                  F.max("unixReviewTime").cast("long").alias("max_time")))
 
 
-def add_partials(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per-product partials of ``current`` and ``batch`` added together."""
-    return stats.merge_partials(current.unionByName(batch), ["asin"]).select(
-        *SUMMARY_PARTIALS_SCHEMA.fieldNames())
+def add_batch(partials: DataFrame, root: str, name: str, keys: list[str], batch_id: int,
+              fold_every: int = FOLD_EVERY) -> None:
+    """Add one micro-batch's partial sums to the table ``name``, once.
+
+    A batch writes only its own sums. Every ``fold_every`` batches all sums so far are added
+    up per ``keys`` into one version of the table, so that reading it opens few folders
+    however long the stream has run.
+    """
+    spark = partials.sparkSession
+    write_batch(partials, root, name, batch_id)
+    if (batch_id + 1) % fold_every == 0:
+        so_far = read_partials(spark, root, name, partials.schema)
+        tables.write_table(stats.merge_partials(so_far, keys), root, name,
+                           version=f"{batch_id:012d}")
 
 
-def partials_to_summary(partials: DataFrame) -> DataFrame:
-    return partials.select(
-        "asin",
-        F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_note"),
-        F.col("reviews").alias("user_number"),
-        F.col("min_time").alias("oldest_note"),
-        F.col("max_time").alias("latest_note"))
+def read_partials(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """The partial sums of all batches: those added up, and those of the batches since."""
+    folded = tables.current_version(spark, root, name)
+    if folded is None:
+        return read_batches(spark, root, name, schema)
+    last = int(folded.rsplit("/", 1)[1].split("-")[1])
+    return tables.read_table(spark, root, name, schema).unionByName(
+        read_batches(spark, root, name, schema, after=last))
 
 
 def run_product_summary(spark: SparkSession, source: str, root: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, fold_every: int = FOLD_EVERY
+                        ) -> DataFrame:
     """Keep the table ``summary_partials`` under ``root`` current from the review
-    stream at ``source``; return the summary once the stream is drained.
-
-    Each batch writes the table's next version, named after the batch id: a
-    replayed batch finds its version committed and changes nothing.
-    """
+    stream at ``source``; return the summary once the stream is drained."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        if tables.has_version(spark, root, "summary_partials", version):
-            return
-        fresh = product_partials(batch)
-        if tables.table_exists(spark, root, "summary_partials"):
-            current = tables.read_table(spark, root, "summary_partials", SUMMARY_PARTIALS_SCHEMA)
-            fresh = add_partials(current, fresh)
-        tables.write_table(fresh, root, "summary_partials", version=version)
+        add_batch(product_partials(batch), root, "summary_partials", ["asin"], batch_id, fold_every)
 
     stream = file_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger)
     run_until_drained(stream, handle, f"{root}/_checkpoints/product_summary")
-    if not tables.table_exists(spark, root, "summary_partials"):
-        return partials_to_summary(spark.createDataFrame([], SUMMARY_PARTIALS_SCHEMA))
-    return partials_to_summary(
-        tables.read_table(spark, root, "summary_partials", SUMMARY_PARTIALS_SCHEMA))
+    partials = read_partials(spark, root, "summary_partials", SUMMARY_PARTIALS_SCHEMA)
+    return stats.partials_to_stats(partials, ["asin"])
 
 
 def streaming_product_summary(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -121,14 +123,16 @@ def leaderboard_from_partials(partials: DataFrame, as_of, k: int = DEFAULT_K,
 
 
 def run_leaderboard(spark: SparkSession, source: str, root: str, as_of=DEFAULT_AS_OF,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append each batch's per-(asin, day) partials; return the run date's top 15."""
+                    max_files_per_trigger: int | None = None, fold_every: int = FOLD_EVERY
+                    ) -> DataFrame:
+    """Add each batch's per-(asin, day) partials; return the run date's top 15."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(day_partials(batch), root, "day_partials", batch_id)
+        add_batch(day_partials(batch), root, "day_partials", ["asin", "review_day"], batch_id,
+                  fold_every)
 
     stream = file_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger)
     run_until_drained(stream, handle, f"{root}/_checkpoints/leaderboard")
-    partials = read_batches(spark, root, "day_partials", DAY_PARTIALS_SCHEMA)
+    partials = read_partials(spark, root, "day_partials", DAY_PARTIALS_SCHEMA)
     return leaderboard_from_partials(partials, as_of)
 
 

@@ -45,13 +45,13 @@ def test_summary_survives_restart(spark, sf001, tmp_path):
     moved = sorted(staged_files.iterdir())
     for f in moved[:2]:
         f.rename(src / f.name)
-    stream_reviews.run_product_summary(spark, str(src), root, max_files_per_trigger=1)
+    stream_reviews.run_product_summary(spark, str(src), root, 1, fold_every=3)
     for f in moved[2:]:
         f.rename(src / f.name)
-    got = stream_reviews.run_product_summary(spark, str(src), root, max_files_per_trigger=1)
+    got = stream_reviews.run_product_summary(spark, str(src), root, 1, fold_every=3)
     assert same_rows(got, full_history.product_summary(spark, sf001))
     # Running again with nothing new changes nothing.
-    again = stream_reviews.run_product_summary(spark, str(src), root, max_files_per_trigger=1)
+    again = stream_reviews.run_product_summary(spark, str(src), root, 1, fold_every=3)
     assert same_rows(again, got)
 
 
@@ -59,12 +59,24 @@ def test_leaderboard_equals_batch(spark, sf001, tmp_path):
     src = tmp_path / "in"
     split_files(f"{sf001}/game_reviews.parquet", src, 5, reverse=True)
     got = stream_reviews.run_leaderboard(spark, str(src), str(tmp_path / "out"),
-                                         "2015-01-02", max_files_per_trigger=2)
+                                         "2015-01-02", max_files_per_trigger=2, fold_every=2)
     want = daily.winners(daily.inputs.reviews(spark, sf001), "2015-01-02").select(
         *daily.TOP_FIELDS)
     assert same_rows(got, want)
 
 
+def test_sums_count_each_batch_once(spark, tmp_path):
+    """Batches are replayed before and after the sums are added up. The reviews are made up."""
+    root = str(tmp_path / "t")
+    one = stream_reviews.product_partials(
+        spark.createDataFrame([("A", 4.0, 86400)], "asin string, overall double, unixReviewTime long"))
+    for batch_id in (0, 0, 1, 1, 2, 2, 3, 4):
+        stream_reviews.add_batch(one, root, "sums", ["asin"], batch_id, fold_every=2)
+        sums = stream_reviews.read_partials(spark, root, "sums", one.schema)
+        assert sum(r.reviews for r in sums.collect()) == batch_id + 1
+        assert sums.count() <= 2
+
+
 def test_replayed_batch_adds_nothing(spark, tmp_path):
     root = str(tmp_path / "t")
     df = spark.createDataFrame([(1,), (2,)], "x int")
