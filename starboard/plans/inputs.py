@@ -21,17 +21,20 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reviews(spark, table_file(data_dir, "game_reviews"))
 
 
-def review_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged JSON lines ``review_docs``, spread over the cluster if the scan is narrow.
+def review_docs(spark: SparkSession, data_dir: str, min_partitions: int | None = None
+                ) -> DataFrame:
+    """Staged JSON lines ``review_docs`` in at least ``min_partitions`` partitions.
 
     Parsing costs far more than reading, so a staged file that Spark can only
-    read as a few splits (one row group) is dealt out round-robin to every core
-    first. A scan that already has enough splits is left alone.
+    read as a few splits (one row group) is dealt out round-robin first. A scan
+    that already has enough splits is left alone. The default is one partition
+    for each core; 0 never adds the shuffle. The rows are the same either way.
     """
     docs = read_review_docs(spark, table_file(data_dir, "review_docs"))
-    cores = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        docs = docs.repartition(cores)
+    if min_partitions is None:
+        min_partitions = spark.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < min_partitions:
+        docs = docs.repartition(min_partitions)
     return docs
 
 
