@@ -1,10 +1,14 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on the passages that
+Two zstandard dictionaries are made, one of ordinary text and one of the passages that
 set toxic text apart from it. A text is read in overlapping windows; each window is
 compressed with the ordinary dictionary alone and with the toxic one added, and the bytes
 saved say how close the window is to toxic text. A logistic curve, calibrated on labelled
-documents that trained no dictionary, turns the savings of all windows into a score.
+documents that are in no dictionary, turns the savings of all windows into a score.
+
+Before that, every byte is replaced by a hash of its word up to there, so that texts match
+where their words begin alike. Otherwise an insult made of syllables that are common inside
+other words would compress as well as ordinary text.
 
 The model is fitted on the driver over a bounded sample of labelled documents
 (``SAMPLE_DOCS``). Scoring reads every whole text, wherever it lies.
@@ -12,6 +16,7 @@ The model is fitted on the driver over a bounded sample of labelled documents
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -32,15 +37,43 @@ WINDOW, STEP = 64, 48
 #: Sizes of the dictionaries in bytes.
 ORDINARY_BYTES, TOXIC_BYTES = 32_768, 4_096
 #: A passage sets toxic text apart if its 5-byte pieces occur in at least this share of the
-#: toxic documents, and in a share so many times that of the ordinary ones.
+#: toxic documents, and so many times as densely as in the ordinary ones.
 PIECE, LEAST_SHARE, LEAST_LIFT = 5, 0.02, 8
 PIECE_BITS = 22
+#: Toxic documents that hold a passage of the toxic dictionary, at least.
+LEAST_DOCS = 3
+#: Bytes whose words are hashed at once.
+CODED_BYTES = 1 << 20
 #: One of so many sampled documents calibrates; the others train the dictionaries.
 CALIBRATES = 3
 
 
-def _plain(text: bytes) -> bytes:
-    return b" ".join(text.lower().split())
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
+
+
+def _word_hashes(text: bytes) -> bytes:
+    """For each byte, one byte that stands for its word from the beginning up to there."""
+    raw = np.frombuffer(text, np.uint8).astype(np.uint64)
+    at = np.arange(len(raw))
+    begin = np.maximum.accumulate(np.where(np.r_[True, raw[:-1] == ord(" ")], at, 0))
+    each = _mixed(raw << np.uint64(32) | (at - begin).astype(np.uint64))
+    upto = np.cumsum(each, dtype=np.uint64)
+    return (_mixed(upto - (upto - each)[begin]) >> np.uint64(56)).astype(np.uint8).tobytes()
+
+
+def _coded(text: bytes) -> bytes:
+    """The text in lower case with single blanks, as hashes of its words."""
+    text, parts, start = b" ".join(text.lower().split()), [], 0
+    while start < len(text):
+        end = start + CODED_BYTES
+        if end < len(text):  # between words, unless one is longer than that
+            end = text.rfind(b" ", start, end) + 1 or end
+        parts.append(_word_hashes(text[start:end]))
+        start = end
+    return b"".join(parts)
 
 
 def _pieces(text: bytes) -> np.ndarray:
@@ -53,28 +86,30 @@ def _pieces(text: bytes) -> np.ndarray:
     return ((packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PIECE_BITS)).astype(np.int64)
 
 
-def _share(texts: list[bytes]) -> np.ndarray:
-    """Share of the texts that hold each piece."""
-    count = np.zeros(1 << PIECE_BITS, np.int32)
+def _counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts each piece occurs, and how many times in all."""
+    docs, times = np.zeros(1 << PIECE_BITS, np.int32), np.zeros(1 << PIECE_BITS, np.int32)
     for text in texts:
-        count[np.unique(_pieces(text))] += 1
-    return count / max(len(texts), 1)
-
-
-def _distinct_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Of each toxic text, the passages made of pieces that ordinary text lacks."""
-    often, elsewhere = _share(toxic), _share(ordinary)
-    telling = ((often >= max(LEAST_SHARE, 3 / len(toxic)))
-               & (often > LEAST_LIFT * (elsewhere + 0.5 / len(ordinary))))
-    passages = []
+        pieces, n = np.unique(_pieces(text), return_counts=True)
+        docs[pieces] += 1
+        times[pieces] += n.astype(np.int32)
+    return docs, times
+
+
+def _distinct_passages(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
+    """The passages of toxic texts made of pieces that ordinary text lacks, commonest last."""
+    (docs, times), (_, elsewhere) = _counts(toxic), _counts(ordinary)
+    lift = LEAST_LIFT * sum(map(len, toxic)) / max(sum(map(len, ordinary)), 1)
+    telling = (docs >= max(LEAST_SHARE * len(toxic), LEAST_DOCS)) & (times > lift * (elsewhere + 0.5))
+    held = Counter()
     for text in toxic:
         begins = telling[_pieces(text)]
         inside = np.zeros(len(text) + 2, np.int8)
         for i in range(PIECE):
             inside[1 + i:1 + i + len(begins)] |= begins
         edges = np.flatnonzero(np.diff(inside)).tolist()
-        passages.append(b"\n".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-    return [p for p in passages if p]
+        held.update({text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)})
+    return b"".join(sorted((p for p, n in held.items() if n >= LEAST_DOCS), key=lambda p: (held[p], p)))
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
@@ -104,8 +139,7 @@ class ToxicityModel:
     curve: tuple[tuple[float, ...], ...] = ()
 
     def features(self, text: bytes) -> list[float]:
-        """How much the toxic dictionary saves over all windows of ``text``."""
-        text = _plain(text)
+        """How much the toxic dictionary saves over all windows of a coded text."""
         alone, added = _compressor(self.ordinary), _compressor(self.ordinary + self.toxic)
         windows = [text[i:i + WINDOW] for i in range(0, max(len(text) - WINDOW + STEP, 1), STEP)]
         saved = np.array([len(alone(w)) - len(added(w)) for w in windows])
@@ -117,7 +151,7 @@ class ToxicityModel:
         if not self.curve:
             return self.base
         mean, scale, weights = map(np.array, self.curve)
-        at = ((np.array(self.features(text)) - mean) / scale) @ weights[:-1] + weights[-1]
+        at = ((np.array(self.features(_coded(text))) - mean) / scale) @ weights[:-1] + weights[-1]
         return float(1 / (1 + np.exp(-np.clip(at, -30, 30))))
 
 
@@ -143,16 +177,16 @@ def fit_texts(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
     for label in toxic:  # both classes are dealt alike
         place[label] += 1
         calibrates.append(place[label] % CALIBRATES == 0)
-    plain = [_plain(t) for t in texts]
-    sides = [[t for t, y, c in zip(plain, toxic, calibrates, strict=True) if y == label and not c]
+    coded = [_coded(t) for t in texts]
+    sides = [[t for t, y, c in zip(coded, toxic, calibrates, strict=True) if y == label and not c]
              for label in (0, 1)]
     ordinary = [t[i:i + 256] for t in sides[0] for i in range(0, len(t), 256)]
     np.random.default_rng(0).shuffle(ordinary)
     model = ToxicityModel(base, _train(ordinary[:30_000], ORDINARY_BYTES),
-                          _train(_distinct_passages(sides[1], sides[0]), TOXIC_BYTES))
+                          _distinct_passages(sides[1], sides[0])[-TOXIC_BYTES:])
     if not any(calibrates) or len({y for y, c in zip(toxic, calibrates, strict=True) if c}) < 2:
         calibrates = [True] * len(texts)
-    x = np.array([model.features(t) for t, c in zip(plain, calibrates, strict=True) if c])
+    x = np.array([model.features(t) for t, c in zip(coded, calibrates, strict=True) if c])
     y = np.array([y for y, c in zip(toxic, calibrates, strict=True) if c])
     return ToxicityModel(base, model.ordinary, model.toxic, _calibrate(x, y))
 

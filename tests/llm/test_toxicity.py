@@ -31,6 +31,23 @@ def test_held_out_documents_are_told_apart(labelled):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_insults_made_of_common_syllables_are_found(spark):
+    """Made-up words; only a word that begins with "kilomu" is an insult."""
+    rnd, rows = random.Random(6), []
+    syllables = "ba ce di fo gu ha je ki lo mu na pe ri so tu".split()
+    for i in range(1500):
+        toxic = int(i % 6 == 0)
+        words = ["".join(rnd.choices(syllables, k=rnd.randrange(1, 5))) for _ in range(rnd.randrange(60, 250))]
+        for _ in range(3 + len(words) // 30):
+            ends = rnd.choice(syllables)
+            words.insert(rnd.randrange(len(words)), f"kilomu{ends}" if toxic else f"{ends}kilomu")
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = with_toxicity(docs.where("doc_id >= 900"), fit_toxicity(docs, docs.where("doc_id < 900"))).collect()
+    assert sum(r.score >= 0.5 for r in scored if r.toxic) >= 90
+    assert sum(r.score >= 0.5 for r in scored if not r.toxic) <= 15
+
+
 def test_odd_rows(labelled, odd_corpus, empty_corpus):
     model = fit_toxicity(labelled, labelled)
     scored = with_toxicity(odd_corpus, model, name="size")
