@@ -148,23 +148,29 @@ def count_words(text: str) -> Column:
 
 def mix_documents(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
                   source: str = "source") -> DataFrame:
-    """The mix as documents: one row for each pass in which a document is taken.
+    """The mix as documents: for each pass, one row for each unbroken run of words taken.
 
     ``text`` holds the words taken, with the white space between them, whole documents
     unchanged; ``n_chars`` is counted anew if there is such a column. Documents without
     words hold nothing to take and are left out. Columns are those of the input.
     """
     rows, parts = mix(docs, count_words(text), id_col, source)
-    spans = parts.groupBy("row", "turn").agg(
-        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("spans"))
+    before = Window.partitionBy("row", "turn").orderBy("start")
+    follows = F.col("start") == F.lag(F.col("start") + F.col("words")).over(before)
+    runs = parts.withColumn("begins", F.when(follows, 0).otherwise(1)) \
+        .withColumn("run", F.sum("begins").over(before)) \
+        .groupBy("row", "turn", "run").agg(F.min("start").alias("start"), F.sum("words").alias("words"))
+    spans = runs.groupBy("row", "turn").agg(
+        F.sum("words").alias("taken"), F.collect_list(F.struct("start", "words")).alias("spans"))
     found = rows.select("doc", "row", "size").join(spans, "row")
     # Each word with the white space after it.
     words = F.split(F.regexp_replace(F.col("doc")[text], r"^[\x20\x09-\x0D]+", ""),
                     r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    cut = F.array_join(F.transform("spans", lambda s: F.array_join(
-        F.slice("_words", (s["start"] + 1).cast("int"), s["words"].cast("int")), "")), "")
+    cut = F.transform("spans", lambda s: F.array_join(
+        F.slice("_words", (s["start"] + 1).cast("int"), s["words"].cast("int")), ""))
     found = found.withColumn("_words", F.when(F.col("taken") < F.col("size"), words))
-    found = found.withColumn("_text", F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("doc")[text]))
+    found = found.withColumn("_text", F.explode(
+        F.when(F.col("taken") < F.col("size"), cut).otherwise(F.array(F.col("doc")[text]))))
     fresh = {text: F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
     return found.select(*[fresh.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 

@@ -75,6 +75,15 @@ def test_mixed_texts_are_parts_of_documents(corpus, monkeypatch):
     assert sorted(map(str, again.collect())) == sorted(map(str, got))
 
 
+def test_texts_have_no_hidden_gaps(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 50)
+    docs = spark.createDataFrame([(i, " ".join(f"{i}:{k}" for k in range(1000)), s) for i, s in enumerate("aabb")],
+                                 "doc_id long, text string, source string")
+    got = [[int(w.split(":")[1]) for w in words(r.text)] for r in mix_documents(docs).collect()]
+    assert sum(map(len, got)) == pytest.approx(4000, abs=2)
+    assert all(run == list(range(run[0], run[0] + len(run))) for run in got)
+
+
 def test_odd_rows(odd_corpus, empty_corpus):
     assert mix_documents(odd_corpus).count() > 0
     assert mix_documents(empty_corpus).count() == 0
