@@ -147,39 +147,49 @@ def count_words(text: str) -> Column:
 
 
 def mix_documents(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
-                  source: str = "source") -> DataFrame:
+                  source: str = "source", shard: str | None = None) -> DataFrame:
     """The mix as documents: for each pass, one row for each unbroken run of words taken.
 
     ``text`` holds the words taken, with the white space between them, whole documents
     unchanged; ``n_chars`` is counted anew if there is such a column. Documents without
-    words hold nothing to take and are left out. Columns are those of the input.
+    words hold nothing to take and are left out. Rows are laid out by shard, in pseudorandom
+    order within each; a run lies whole in the shard of the block where it begins. Columns
+    are those of the input, and the shard if ``shard`` names a column for it.
     """
     rows, parts = mix(docs, count_words(text), id_col, source)
     before = Window.partitionBy("row", "turn").orderBy("start")
     follows = F.col("start") == F.lag(F.col("start") + F.col("words")).over(before)
     runs = parts.withColumn("begins", F.when(follows, 0).otherwise(1)) \
         .withColumn("run", F.sum("begins").over(before)) \
-        .groupBy("row", "turn", "run").agg(F.min("start").alias("start"), F.sum("words").alias("words"))
+        .groupBy("row", "turn", "run").agg(F.min("start").alias("start"), F.sum("words").alias("words"),
+                                          F.min_by("shard", "start").alias("shard"))
     spans = runs.groupBy("row", "turn").agg(
-        F.sum("words").alias("taken"), F.collect_list(F.struct("start", "words")).alias("spans"))
+        F.sum("words").alias("taken"), F.collect_list(F.struct("start", "words", "shard")).alias("spans"))
     found = rows.select("doc", "row", "size").join(spans, "row")
     # Each word with the white space after it.
     words = F.split(F.regexp_replace(F.col("doc")[text], r"^[\x20\x09-\x0D]+", ""),
                     r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    cut = F.transform("spans", lambda s: F.array_join(
+    partial = F.col("taken") < F.col("size")  # else there is one run
+    runs = F.transform("spans", lambda s: F.struct(s["shard"].alias("shard"), F.when(partial, F.array_join(
         F.slice("_words", (s["start"] + 1).cast("int"), s["words"].cast("int")), ""))
-    found = found.withColumn("_words", F.when(F.col("taken") < F.col("size"), words))
-    found = found.withColumn("_text", F.explode(
-        F.when(F.col("taken") < F.col("size"), cut).otherwise(F.array(F.col("doc")[text]))))
+        .otherwise(F.col("doc")[text]).alias("text")))
+    found = found.withColumn("_words", F.when(partial, words))
+    found = found.select("doc", F.xxhash64("row", "turn").alias("at"), F.explode(runs).alias("run"))
+    found = found.select("doc", "at", "run.shard", F.col("run.text").alias("_text"))
+    found = found.repartitionByRange("shard", "at").sortWithinPartitions("shard", "at")
     fresh = {text: F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    return found.select(*[fresh.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    return found.select(*[fresh.get(c, F.col("doc")[c]).alias(c) for c in docs.columns],
+                        *([F.col("shard").alias(shard)] if shard else []))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its source's size and target, and the words that the mix takes."""
+    """Every document with its source's size and target, and the words that the mix takes:
+    in all, and for each shard that gets some."""
     docs = read_corpus(spark, data_dir, "documents")
     rows, parts = mix(docs.select("doc_id", "source", count_words("text").alias("size")), F.col("size"))
-    taken = parts.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = parts.groupBy("row", "shard").agg(F.sum("words").alias("words")).groupBy("row").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards"))
     return rows.join(taken, "row", "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",
-        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast(taken.schema["shards"].dataType)).alias("shards"))

@@ -1,6 +1,7 @@
 """Mixing against a plain sharing of the targets, and its own promises."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,28 @@ def test_texts_have_no_hidden_gaps(spark, monkeypatch):
     assert all(run == list(range(run[0], run[0] + len(run))) for run in got)
 
 
+def test_shards_get_their_draw_of_each_source(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 50)
+    # Each document is one block, so every shard holds whole documents only.
+    docs = spark.createDataFrame([(i, " ".join([f"w{i}"] * 50), "ab"[i % 2]) for i in range(800)],
+                                 "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    drawn, laid = Counter(), Counter()
+    for r in mixing.mixed_sources(spark, str(tmp_path)).collect():
+        assert sum(s.words for s in r.shards) == r.taken
+        drawn.update({("ab"[r.doc_id % 2], s.shard): s.words for s in r.shards})
+    got = mix_documents(docs, shard="shard").collect()
+    assert [r.shard for r in got] == sorted(r.shard for r in got)
+    for r in got:
+        laid[r.source, r.shard] += len(words(r.text))
+    for source, weight in (("a", 5), ("b", 2)):
+        counts = [laid[source, k] for k in range(16)]
+        mean = 40_000 * weight / 7 / 16
+        assert len(set(counts)) > 4 and all(mean / 3 < n < 2.5 * mean for n in counts)
+        assert sum(counts) == sum(drawn[source, k] for k in range(16))
+    assert drawn == laid
+
+
 def test_odd_rows(odd_corpus, empty_corpus):
     assert mix_documents(odd_corpus).count() > 0
     assert mix_documents(empty_corpus).count() == 0
