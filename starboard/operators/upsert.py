@@ -8,7 +8,7 @@ join into a broadcast after measuring it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,13 +44,12 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, check: bool = True) ->
 def latest_per_key(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """One row per key: the greatest by ``order`` (all columns kept).
 
-    A ``max_by`` over a struct of the row, so the choice is combined map-side
-    rather than sorting every key's rows in one task.
+    Spark limits each key to one row inside every task before the shuffle, so a key with
+    many rows costs no more than any other.
     """
-    cols = [c for c in rows.columns if c != key]
-    best = rows.groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.struct(*order)).alias("__row"))
-    return best.select(key, *[F.col("__row")[c].alias(c) for c in cols])
+    newest = Window.partitionBy(key).orderBy(*[c.desc() for c in order])
+    ranked = rows.withColumn("__nth", F.row_number().over(newest))
+    return ranked.where("__nth = 1").select(key, *[c for c in rows.columns if c != key])
 
 
 def changes(target: DataFrame, batch: DataFrame, key: str, compare: list[str]) -> DataFrame:

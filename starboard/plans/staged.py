@@ -40,7 +40,7 @@ QUARANTINE_COLUMNS = ["doc_seq", "batch_name", "ingested_at", "reason", "doc"]
 FIGURE_FIELDS = ["_id", "asin", "overall", "unixReviewTime"]
 #: Table of the merged review collection.
 COLLECTION_TABLE = "collection"
-#: Parts that tables of product figures are kept in.
+#: Partitions that tables of product figures are kept in.
 PRODUCT_PARTS = 32
 #: Table of per-(asin, review_day) partial statistics kept current across merges.
 PARTIALS_TABLE = "daily_partials"
@@ -86,33 +86,53 @@ def insertion_month(id_col: str = "_id") -> Column:
     return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("other"))
 
 
+def _stamped(fields: list[str]) -> T.StructType:
+    """Review fields with the stamps of the delivery that a row came from, and its partition."""
+    return T.StructType([*[REVIEW_SCHEMA[c] for c in fields], REVIEW_DOCS_SCHEMA["ingested_at"],
+                         REVIEW_DOCS_SCHEMA["doc_seq"], T.StructField("inserted", T.StringType())])
+
+
+def read_collection(spark: SparkSession, root: str, name: str = COLLECTION_TABLE,
+                    fields: list[str] = REVIEW_FIELDS) -> DataFrame:
+    """The merged reviews under ``root``, with delivery stamps and partition."""
+    return spark.read.schema(_stamped(fields)).parquet(tables.table_path(root, name))
+
+
+def accepted_lines(spark: SparkSession, deliveries: DataFrame, root: str, name: str = COLLECTION_TABLE,
+                   fields: list[str] = REVIEW_FIELDS) -> DataFrame:
+    """Per ``_id`` the valid line delivered last, unless the merged reviews hold a later one."""
+    new = latest_deliveries(deliveries, fields).withColumn("inserted", insertion_month())
+    if not tables.is_complete(spark, tables.table_path(root, name)):
+        return new
+    held = read_collection(spark, root, name, fields).where("ingested_at IS NOT NULL").select(
+        "_id", "inserted", F.struct("ingested_at", "doc_seq").alias("held"))
+    later = (new["_id"] == held["_id"]) & (new["inserted"] == held["inserted"]) & (
+        held["held"] > F.struct(new["ingested_at"], new["doc_seq"]))
+    return new.join(held, later, "left_anti")
+
+
 def merge_into_table(spark: SparkSession, reviews: DataFrame, deliveries: DataFrame, root: str,
-                     version: str | None = None) -> DataFrame:
-    """Merge valid lines into the table ``collection`` under ``root``, which starts as
-    ``reviews``; return its reviews.
+                     name: str = COLLECTION_TABLE, fields: list[str] = REVIEW_FIELDS) -> DataFrame:
+    """Merge valid lines into the table ``name`` under ``root``, which starts as ``reviews``;
+    return its reviews.
 
-    The table is kept by insertion month, and only months with a delivered ``_id`` are
+    The table is partitioned by insertion month, and only months with an accepted line are
     written again. Each row keeps the stamps of the delivery it came from, so an older line
-    that arrives in a later merge still loses.
+    that arrives later still loses, and merging lines again, wherever a failed merge stopped,
+    gives the same table. One merge runs at a time.
     """
-    stamps = [REVIEW_DOCS_SCHEMA["ingested_at"], REVIEW_DOCS_SCHEMA["doc_seq"]]
-    schema = T.StructType(REVIEW_SCHEMA.fields + stamps)
-    if version is None or not tables.has_version(spark, root, COLLECTION_TABLE, version):
-        new = tables.write_table(latest_deliveries(deliveries).select(*schema.names), root, "merging")
-        months = None
-        if tables.table_exists(spark, root, COLLECTION_TABLE):
-            # One row per month of the collection's life.
-            months = [r[0] for r in new.select(insertion_month()).distinct().collect()]
-            current = tables.read_parts(spark, root, COLLECTION_TABLE, schema, months)
-        else:
-            current = reviews.select(*REVIEW_FIELDS, *[F.lit(None).cast(f.dataType).alias(f.name)
-                                                       for f in stamps])
-        ids = new.select("_id")
-        rivals = new.unionByName(current.join(ids, "_id", "left_semi"))
-        merged = current.join(ids, "_id", "left_anti").unionByName(latest_deliveries(rivals))
-        tables.replace_parts(merged.select(*schema.names), root, COLLECTION_TABLE,
-                             insertion_month(), months, version)
-    return tables.read_parts(spark, root, COLLECTION_TABLE, schema).select(*REVIEW_FIELDS)
+    path, schema = tables.table_path(root, name), _stamped(fields)
+    new = accepted_lines(spark, deliveries, root, name, fields)
+    if tables.is_complete(spark, path):
+        new = tables.write_table(new.select(*schema.names), root, f"{name}_merging")
+        # One row per month of the collection's life.
+        months = [r[0] for r in new.select("inserted").distinct().collect()]
+        current = read_collection(spark, root, name, fields).where(F.col("inserted").isin(months))
+    else:
+        current = reviews.select(*fields, *[F.lit(None).cast(schema[c].dataType).alias(c)
+                                            for c in ("ingested_at", "doc_seq")], insertion_month().alias("inserted"))
+    tables.overwrite_partitions(upsert(current, new, "_id", check=False), path, "inserted")
+    return read_collection(spark, root, name, fields).select(*fields)
 
 
 def merge_into_collection(collection: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -122,79 +142,45 @@ def merge_into_collection(collection: DataFrame, deliveries: DataFrame) -> DataF
 
 
 def refresh_table(spark: SparkSession, collection: DataFrame, deliveries: DataFrame, root: str,
-                  name: str, build, refresh) -> DataFrame:
-    """Bring table ``name`` up to date with ``deliveries``: ``refresh`` gets the table, the
-    collection as the last refresh left it, and the new winning lines. Without the table,
-    ``build`` makes it from the collection first. The table is kept in parts by a hash of
-    the asin, and only parts with a touched product are written again.
-
-    The lines applied so far are kept beside the table (``<name>_applied``), as a review
-    that moved to another product must leave the group that last counted it. They are
-    written after the table, so a refresh that failed in between has to be run again with
-    its deliveries before others follow.
-    """
-    part = F.pmod(F.xxhash64("asin"), F.lit(PRODUCT_PARTS)).cast("string")
-    reviews = collection.select(*FIGURE_FIELDS)
-    schema = build(reviews).schema
-    new = deliveries.select(*FIGURE_FIELDS, "ingested_at", "doc_seq")
-    if tables.table_exists(spark, root, name):
-        applied = tables.read_table(spark, root, f"{name}_applied")
-        reviews = upsert(reviews, applied.select(*FIGURE_FIELDS), "_id", check=False)
-        latest = latest_deliveries(applied.unionByName(new), FIGURE_FIELDS)
-    else:
-        tables.replace_parts(build(reviews), root, name, part)
-        latest = latest_deliveries(new, FIGURE_FIELDS)
-        tables.write_table(latest.limit(0), root, f"{name}_applied")
-    latest = tables.write_table(latest, root, f"{name}_latest")
-    winners = latest.join(new.select("_id").distinct(), "_id", "left_semi").select(*FIGURE_FIELDS)
-    replaced = reviews.join(winners.select("_id"), "_id", "left_semi")
-    touched = [r[0] for r in replaced.unionByName(winners).where(F.col("asin").isNotNull())
-               .select(part).distinct().collect()]  # at most PRODUCT_PARTS
-    table = tables.read_parts(spark, root, name, schema, touched)
-    table = tables.replace_parts(refresh(table, reviews, winners).where(part.isin(touched)), root,
-                                 name, part, touched)
-    tables.write_table(latest, root, f"{name}_applied")
-    return table
-
-
-def refreshed_partials(partials: DataFrame, collection: DataFrame, winners: DataFrame
-                       ) -> DataFrame:
-    """Per-(asin, review_day) partials of the collection after the merge, from the
-    partials before it: only the (asin, day) groups holding a replaced row or a
-    delivered row are recomputed, over the merged rows of those groups; every
-    other group's partial row is kept as it is.
-
-    Minimum and maximum times cannot be taken back when a row leaves a group, so
-    a touched group is recomputed whole rather than adjusted.
+                  name: str, keys: list[str], build) -> DataFrame:
+    """Bring table ``name``, figures that ``build`` computes from reviews for each of ``keys``,
+    up to date with ``deliveries``. Without the table it is built from ``collection`` first.
+
+    The reviews' fields that figures depend on are kept beside the table and merged like the
+    collection. Only figures of keys that a replaced or accepted review belongs to are computed
+    again, and only partitions (by a hash of the asin) that hold such a key are written. The keys are noted before the
+    merge, so that a refresh that failed in between is made up for by the next one.
     """
-    ids = winners.select("_id")
-    keys = ["asin", "review_day"]
+    path, reviews, noted = tables.table_path(root, name), f"{name}_reviews", f"{name}_touched"
     day = review_day("unixReviewTime").alias("review_day")
-    replaced = collection.join(ids, "_id", "left_semi")
-    touched = (replaced.select("asin", day).unionByName(winners.select("asin", day))
-               .where(F.col("asin").isNotNull() & F.col("review_day").isNotNull())
-               .distinct())
-    # The merged rows of the touched groups: the collection's rows there that
-    # were not replaced, plus every delivered row. The collection is filtered
-    # by the two key sets, which adaptive execution broadcasts when they are
-    # small (the usual size of one day's deliveries).
-    kept_rows = (collection.withColumn("review_day", day)
-                 .join(touched, keys, "left_semi").drop("review_day")
-                 .join(ids, "_id", "left_anti"))
-    fresh = stats.daily_partials(kept_rows.unionByName(winners))
-    kept = partials.join(touched, keys, "left_anti")
-    return kept.unionByName(fresh)
-
-
-def refreshed_summary(summary: DataFrame, reviews: DataFrame, winners: DataFrame) -> DataFrame:
-    """The per-product summary after the merge: products of replaced rows and of new lines
-    are computed again, the others kept."""
-    merged = upsert(reviews, winners, "_id", check=False)
-    replaced = reviews.join(winners.select("_id"), "_id", "left_semi").select("asin")
-    touched = replaced.unionByName(winners.select("asin")).where(
-        F.col("asin").isNotNull()).distinct()
-    fresh = stats.product_summary(merged.join(touched, "asin", "left_semi"))
-    return summary.join(touched, "asin", "left_anti").unionByName(fresh)
+    kept = build(collection.select(*FIGURE_FIELDS)).schema
+    schema = T.StructType([*kept.fields, T.StructField("live", T.BooleanType()), T.StructField("part", T.IntegerType())])
+    part = F.pmod(F.xxhash64("asin"), F.lit(PRODUCT_PARTS)).cast("int").alias("part")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select("asin", day).select(*keys).dropna()
+
+    if not tables.is_complete(spark, path):
+        merge_into_table(spark, collection, deliveries.limit(0), root, reviews, FIGURE_FIELDS)
+        whole = build(read_collection(spark, root, reviews, FIGURE_FIELDS))
+        tables.overwrite_partitions(whole.select("*", F.lit(True).alias("live"), part), path, "part")
+        tables.write_table(keyed(collection.limit(0)), root, noted)
+    new = accepted_lines(spark, deliveries, root, reviews, FIGURE_FIELDS)
+    replaced = read_collection(spark, root, reviews, FIGURE_FIELDS).join(new.select("_id"), "_id", "left_semi")
+    touched = tables.write_table(keyed(new).unionByName(keyed(replaced)).unionByName(
+        tables.read_table(spark, root, noted)).distinct(), root, noted)
+    merged = merge_into_table(spark, collection, deliveries, root, reviews, FIGURE_FIELDS)
+    fresh = build(merged.select("*", day).join(touched, keys, "left_semi").drop("review_day"))
+    # A key without reviews leaves a row that is not live: dynamic overwrite would keep the
+    # old rows of a partition that has none.
+    fresh = touched.join(fresh.withColumn("live", F.lit(True)), keys, "left").withColumn(
+        "live", F.coalesce("live", F.lit(False))).withColumn("part", part)
+    parts = [r[0] for r in touched.select(part).distinct().collect()]  # at most PRODUCT_PARTS
+    table = spark.read.schema(schema).parquet(path)
+    others = table.where(F.col("part").isin(parts)).join(touched, keys, "left_anti")
+    tables.overwrite_partitions(others.unionByName(fresh), path, "part")
+    tables.write_table(touched.limit(0), root, noted)
+    return spark.read.schema(schema).parquet(path).where("live").select(*kept.names)
 
 
 def maintained_partials(spark: SparkSession, collection: DataFrame, deliveries: DataFrame,
@@ -202,7 +188,7 @@ def maintained_partials(spark: SparkSession, collection: DataFrame, deliveries:
     """The ``daily_partials`` table under ``root`` brought up to date with the
     deliveries; built from the collection first when the table is absent."""
     return refresh_table(spark, collection, deliveries, root, PARTIALS_TABLE,
-                         stats.daily_partials, refreshed_partials)
+                         ["asin", "review_day"], stats.daily_partials)
 
 
 def run_day_counts(run_dates: DataFrame, months: int = DEFAULT_MONTHS) -> DataFrame:
@@ -448,7 +434,7 @@ def refresh_product_summary(spark: SparkSession, data_dir: str, out_root: str |
     root = inputs.output_root(spark, "refresh_product_summary", out_root)
     valid = valid_reviews(staged_lines(spark, data_dir, root, keep_doc=False))
     return refresh_table(spark, inputs.reviews(spark, data_dir), valid, root, "product_summary",
-                         stats.product_summary, refreshed_summary)
+                         ["asin"], stats.product_summary)
 
 
 __all__ = ["DAILY_DAG", "ingest_review_docs", "quarantine_bad_reviews",

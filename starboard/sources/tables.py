@@ -9,9 +9,8 @@ leaves the previous table readable and unchanged, and a table can be read
 while its next version is written (an upsert reads the old version and writes
 the new one). Single writer per table is assumed.
 
-A table kept in parts (``replace_parts``) writes only the parts that changed; the
-marker of each version lists the folder of every part, so a reader opens one marker
-and then the parts, however many versions there were.
+Tables of which a job rewrites only some partitions are plain partitioned Parquet
+(``overwrite_partitions``), replaced by Spark's dynamic partition overwrite.
 
 Append-only tables (one part per micro-batch) keep the same kind of log under
 ``_batches/``, one marker per committed batch id.
@@ -24,9 +23,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,48 +118,22 @@ def write_table(df: DataFrame, root: str, name: str, allow_empty: bool = True,
     return spark.read.parquet(path)
 
 
-def _parts(spark: SparkSession, root: str, name: str) -> dict[str, str]:
-    """Folder of each part of the latest version, below the table's own."""
-    done = _committed_versions(spark, root, name)
-    if not done:
-        return {}
-    fs, hpath = _fs(spark, f"{table_path(root, name)}/_commits/{done[-1]}")
-    stream = fs.open(hpath)
-    listed = bytes(stream.readAllBytes()).decode().split()
-    stream.close()
-    return {path.split("=", 1)[1]: path for path in listed}
-
-
-def read_parts(spark: SparkSession, root: str, name: str, schema: T.StructType,
-               parts: Collection[str] | None = None) -> DataFrame:
-    """The table kept in parts, or only the given parts of it."""
-    paths = [f"{table_path(root, name)}/{path}" for part, path in
-             _parts(spark, root, name).items() if parts is None or part in parts]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def replace_parts(df: DataFrame, root: str, name: str, part: Column,
-                  parts: Collection[str] | None = None, version: str | None = None) -> DataFrame:
-    """Replace ``parts`` of a table (all of it without them) by the rows of ``df``; return
-    the whole table.
-
-    ``part`` is the part a row belongs to, a short name without blanks; there must be few
-    enough parts to list. A part that ``df`` has no rows for is gone afterwards. ``version``
-    is used as in ``write_table``.
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table kept in partitions was written to the end at least once."""
+    return "_complete" in _markers(spark, path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions ``by`` that ``df`` has rows for; all others stay as they are.
+
+    ``df`` may read the same table. Spark swaps the partitions in one after the other once
+    all are written, so a job that fails meanwhile has to be repeated.
     """
-    spark = df.sparkSession
-    if version is None or not has_version(spark, root, name, version):
-        folder = f"v-{version or f'{time.time_ns():020d}'}-{uuid.uuid4().hex[:8]}"
-        path = f"{table_path(root, name)}/{folder}"
-        # Spark evens out the files: small parts are gathered, large ones split.
-        (df.withColumn("_part", part).hint("rebalance", F.col("_part"))
-         .write.partitionBy("_part").parquet(path))
-        kept = [] if parts is None else [
-            p for k, p in _parts(spark, root, name).items() if k not in parts]
-        fs, hpath = _fs(spark, path)
-        new = [f"{folder}/{st.getPath().getName()}" for st in fs.listStatus(hpath) if st.isDirectory()]
-        _mark(spark, f"{table_path(root, name)}/_commits", folder, "\n".join(kept + new))
-    return read_parts(spark, root, name, df.schema)
+    # Spark evens out the files: small partitions are gathered, large ones split.
+    (df.hint("rebalance", F.col(by)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+    if not is_complete(df.sparkSession, path):
+        _mark(df.sparkSession, path, "_complete")
 
 
 def create_empty_table(spark: SparkSession, root: str, name: str, schema: T.StructType

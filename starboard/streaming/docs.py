@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from starboard.plans import inputs
 from starboard.plans.staged import (
     COLLECTION_TABLE, PARSED_COLUMNS, QUARANTINE_COLUMNS, merge_into_table, parsed_lines,
-    valid_reviews,
+    read_collection, valid_reviews,
 )
 from starboard.schemas import REVIEW_DOCS_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA
 from starboard.sources import tables
@@ -92,23 +92,23 @@ def run_doc_merge(spark: SparkSession, source: str, collection: DataFrame, root:
     """Merge each batch's valid lines into the table ``collection`` (which starts as
     ``collection``) and quarantine its bad ones; return the table once drained.
 
-    The table is current after every batch. Its versions are named after the batches, so a
-    replayed batch changes nothing.
+    The table is current after every batch, and may also be merged into by batch jobs. A
+    replayed batch changes nothing, as its lines carry the stamps of the rows they left.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_lines(batch).persist()
         try:
             write_batch(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                         root, "quarantine", batch_id)
-            merge_into_table(spark, collection, valid_reviews(parsed), root, f"{batch_id:012d}")
+            merge_into_table(spark, collection, valid_reviews(parsed), root)
         finally:
             parsed.unpersist()
 
     stream = file_stream(spark, source, REVIEW_DOCS_SCHEMA, max_files_per_trigger)
     run_until_drained(stream, handle, f"{root}/_checkpoints/doc_merge")
-    if not tables.table_exists(spark, root, COLLECTION_TABLE):
+    if not tables.is_complete(spark, tables.table_path(root, COLLECTION_TABLE)):
         return collection.select(*REVIEW_FIELDS)  # no batch has arrived yet
-    return tables.read_parts(spark, root, COLLECTION_TABLE, REVIEW_SCHEMA)
+    return read_collection(spark, root).select(*REVIEW_FIELDS)
 
 
 def streaming_merge_docs(spark: SparkSession, data_dir: str, out_root: str | None = None,

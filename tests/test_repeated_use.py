@@ -41,17 +41,42 @@ def test_a_review_that_moves_twice_leaves_no_trace(spark, out):
     day = 86400
     reviews = spark.createDataFrame([("r1", "A", 5.0, day), ("r2", "A", 3.0, 2 * day), ("r3", "D", 1.0, day)], fields)
     steps = [deliver([("r1", "B", 3 * day)], 1), deliver([("r1", "C", 4 * day), ("r3", "A", day)], 2)]
-    for name, build, refresh in (("product_summary", stats.product_summary, staged.refreshed_summary),
-                                 ("daily_partials", stats.daily_partials, staged.refreshed_partials)):
+    for name, keys, build in (("product_summary", ["asin"], stats.product_summary),
+                              ("daily_partials", ["asin", "review_day"], stats.daily_partials)):
         state = {r[0]: tuple(r) for r in reviews.collect()}
         for rows in steps:
             lines = spark.createDataFrame(rows, f"{fields}, ingested_at timestamp").withColumn("doc_seq", F.lit(1))
-            table = staged.refresh_table(spark, reviews, lines, out, name, build, refresh)
+            table = staged.refresh_table(spark, reviews, lines, out, name, keys, build)
             state |= {r[0]: r[:4] for r in rows}
             whole = build(spark.createDataFrame(list(state.values()), fields))
             assert sorted(map(str, table.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_a_refresh_makes_up_for_one_that_failed(spark, out, monkeypatch):
+    """The first refresh stops after its merge, when the table is about to be written."""
+    fields = "_id string, asin string, overall double, unixReviewTime long"
+    reviews = spark.createDataFrame([("r1", "A", 5.0, 86400), ("r2", "B", 3.0, 86400)], fields)
+
+    def refresh(rows, at):
+        lines = spark.createDataFrame(deliver(rows, at), f"{fields}, ingested_at timestamp")
+        table = staged.refresh_table(spark, reviews, lines.withColumn("doc_seq", F.lit(1)), out, "summary",
+                                     ["asin"], stats.product_summary)
+        return {r.asin: r.user_number for r in table.collect()}
+
+    assert refresh([], 1) == {"A": 1, "B": 1}
+    write = tables.overwrite_partitions
+
+    def stop_at_summary(df, path, by):
+        if path.endswith("/summary"):
+            raise OSError("disk full")
+        write(df, path, by)
+    monkeypatch.setattr(tables, "overwrite_partitions", stop_at_summary)
+    with pytest.raises(OSError):
+        refresh([("r1", "C", 86400)], 2)
+    monkeypatch.undo()
+    assert refresh([("r3", "D", 86400)], 3) == {"B": 1, "C": 1, "D": 1}
+
+
 def test_each_restated_date_has_its_own_snapshot(spark, sf001, out):
     restated = staged.restate_late_runs(spark, sf001, out)
     rows = restated.select("as_of", "position", "game_id", "avg_note", "user_number", "oldest_note", "latest_note")

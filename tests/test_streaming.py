@@ -4,13 +4,14 @@ batch result, and no row counts twice."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pyarrow.parquet as pq
 from compare import rows_of_arrow, sorted_rows
 from pyspark.sql import functions as F
 
 from starboard.plans import daily, full_history, staged
-from starboard.schemas import REVIEW_SCHEMA
+from starboard.schemas import REVIEW_DOCS_SCHEMA, REVIEW_SCHEMA
 from starboard.sources import tables
 from starboard.streaming import docs as stream_docs
 from starboard.streaming import reviews as stream_reviews
@@ -105,27 +106,35 @@ def test_doc_streams_equal_batch(spark, sf001, tmp_path):
     assert same_rows(merged, staged.merge_review_docs(spark, sf001, str(tmp_path / "b2")))
 
 
-def test_each_batch_reaches_the_collection(spark, out):
-    """The latest delivery wins across merges, only its month is rewritten, and a merge
-    that is repeated under its version changes nothing. The reviews are made up."""
-    ids = ["495c31dd" + "0" * 16, "5685c838" + "0" * 16, "no-object-id"]
-    fields = REVIEW_SCHEMA.fieldNames()
-
-    def lines(rows):
-        some = spark.createDataFrame(rows, "_id string, overall double, doc_seq long, ingested_at timestamp")
-        return some.select(*[F.col(c) if c in some.columns else F.lit(None).cast(REVIEW_SCHEMA[c].dataType).alias(c)
-                             for c in fields], "doc_seq", "ingested_at")
-
-    reviews = lines([(i, 1.0, 0, None) for i in ids]).select(*fields)
-
-    def merge(version, *rows):
-        got = staged.merge_into_table(spark, reviews, lines(list(rows)), out, version)
-        return {r[0]: r.overall for r in got.collect()}
-
-    first, last, odd = ids
-    late, early = dt.datetime(2016, 1, 2), dt.datetime(2016, 1, 1)
-    assert merge("0", (first, 2.0, 7, late)) == {first: 2.0, last: 1.0, odd: 1.0}
-    assert merge("1", (first, 3.0, 8, early), (odd, 4.0, 9, early)) == {first: 2.0, last: 1.0, odd: 4.0}
-    assert merge("1", (last, 5.0, 10, late)) == {first: 2.0, last: 1.0, odd: 4.0}
-    kept = tables._parts(spark, out, "collection")
-    assert kept["2016-01"].split("/")[0].startswith("v-0-") and kept["2009-01"].startswith("v-1-")
+def test_batch_and_streamed_merges_share_one_collection(spark, tmp_path):
+    """Merges by batch, stream and batch again into one folder: the latest delivery always
+    wins, and only its month is written again. The reviews and lines are made up."""
+    first, last, odd = "495c31dd" + "0" * 16, "5685c838" + "0" * 16, "no-object-id"
+    reviews = spark.createDataFrame([(i, 1.0) for i in (first, last, odd)], "_id string, overall double").select(
+        *[F.col(c) if c in ("_id", "overall") else F.lit(None).cast(REVIEW_SCHEMA[c].dataType).alias(c)
+          for c in REVIEW_SCHEMA.fieldNames()])
+    src, root, seq = tmp_path / "lines", str(tmp_path / "merged"), iter(range(99))
+
+    def lines(*rows):
+        made = [(next(seq), "b", dt.datetime(2016, 1, day), json.dumps(
+            {"_id": i, "asin": "A", "unixReviewTime": 86400, "overall": rating})) for i, rating, day in rows]
+        return spark.createDataFrame(made, REVIEW_DOCS_SCHEMA)
+
+    def ratings(table):
+        return {r[0]: r.overall for r in table.collect()}
+
+    def batch(*rows):
+        valid = staged.valid_reviews(staged.parsed_lines(lines(*rows)))
+        return ratings(staged.merge_into_table(spark, reviews, valid, root))
+
+    def stream(*rows):
+        lines(*rows).write.mode("append").parquet(str(src))
+        return ratings(stream_docs.run_doc_merge(spark, str(src), reviews, root))
+
+    assert batch((first, 2.0, 5)) == {first: 2.0, last: 1.0, odd: 1.0}
+    untouched = {f.name for f in (tmp_path / "merged/collection/inserted=2016-01").iterdir()}
+    assert stream((first, 3.0, 6), (odd, 3.0, 6)) == {first: 3.0, last: 1.0, odd: 3.0}
+    assert batch((first, 4.0, 4), (odd, 4.0, 7)) == {first: 3.0, last: 1.0, odd: 4.0}
+    assert {f.name for f in (tmp_path / "merged/collection/inserted=2016-01").iterdir()} == untouched
+    assert stream((last, 5.0, 8)) == {first: 3.0, last: 5.0, odd: 4.0}
+    assert batch((last, 6.0, 9)) == batch() == {first: 3.0, last: 6.0, odd: 4.0}
