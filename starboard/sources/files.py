@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,9 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+#: Snapshots moved to their keys at the same time.
+MOVES_AT_ONCE = 16
+
 # The reader reports a quoted empty field as this marker (an unquoted empty field
 # is null); string columns then turn it back into the empty string. Without it
 # both would read as null.
@@ -155,22 +159,36 @@ def publish_snapshots(df: DataFrame, root: str, pipeline: str,
                       months: int = DEFAULT_MONTHS) -> None:
     """Store the rows of every run date (``as_of``) under that date's own snapshot key.
 
-    One job writes all of them aside, one file each; every finished folder is then moved to
+    One job writes all of them aside, one file each; every finished file is then moved to
     its key, and keys of other dates are left alone. A snapshot that was there before is
     kept under its name with ``.replaced-<tag>`` added.
     """
-    spark, tag = df.sparkSession, uuid.uuid4().hex[:12]
-    aside = f"{root.rstrip('/')}/{pipeline}/_writing-{tag}"
-    (df.repartition("as_of").write.partitionBy("as_of").options(**CSV_WRITE_OPTIONS).csv(aside))
+    spark, tag, top = df.sparkSession, uuid.uuid4().hex[:12], f"{root.rstrip('/')}/{pipeline}"
+    aside = f"{top}/_writing-{tag}"
+    (df.repartition("as_of").write.partitionBy("as_of").options(**CSV_WRITE_OPTIONS)
+     .option("maxRecordsPerFile", "0").csv(aside))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = path(aside).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(path(aside)):  # one folder for each run date
-        name = status.getPath().getName()
-        if not name.startswith("as_of="):
-            continue
-        as_of = _dt.date.fromisoformat(name[len("as_of="):])
-        rel = snapshot_relpath(pipeline, as_of, cutoff_epoch_value(as_of, months))
-        _publish(spark, f"{aside}/{name}", f"{root.rstrip('/')}/{rel}", tag)
+
+    held = {status.getPath().getName() for status in fs.listStatus(path(top))}
+
+    def publish(snapshot: str) -> None:
+        folder, file = snapshot.rsplit("/", 1)
+        as_of = folder.rsplit("as_of=", 1)[1]
+        key = f"{top.rsplit('/', 1)[0]}/{snapshot_relpath(pipeline, as_of, cutoff_epoch_value(as_of, months))}"
+        name = key.rsplit("/", 1)[1]
+        if as_of in held:
+            if fs.exists(path(key)):
+                fs.rename(path(key), path(f"{key}.replaced-{tag}"))
+            moved = fs.rename(path(snapshot), path(key))
+        else:  # the date's folder moves whole
+            moved = fs.rename(path(snapshot), path(folder, name)) and fs.rename(path(folder), path(top, as_of))
+        if not moved:
+            raise OSError(f"could not publish {key}")
+
+    made = [status.getPath().toString() for status in fs.globStatus(path(f"{aside}/as_of=*/part-*"))]
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:  # a move is a request that mostly waits
+        list(pool.map(publish, made))
 
 
 def read_snapshot(spark: SparkSession, root: str, rel: str, schema: T.StructType) -> DataFrame:
