@@ -118,11 +118,12 @@ def mark_exact_duplicates(docs: DataFrame, text: str = "text", id_col: str = "do
     docs_out = without(docs, ADDED)
     carry = [c for c in docs_out.columns if carry is None or c in carry]
     runs = _sorted_runs(docs, carry, text, id_col, keep)
-    groups = runs.groupBy("_group").agg(
+    groups = runs.groupBy(F.col("_group").alias("_same")).agg(
         F.max(F.when(F.col("_first"), F.col("_id"))).alias("keep_id"),
         F.count(F.lit(1)).alias("group_size"))
     digest = F.lower(F.hex(F.substring("_key", -32, 32)))
-    return runs.join(groups, "_group").select(
+    # Null-safe equality shuffles both sides anew, which lets Spark split a large group.
+    return runs.join(groups, F.col("_group").eqNullSafe(F.col("_same"))).select(
         "_doc.*", "keep_id", "group_size", F.col("_first").alias("kept"),
         digest.alias("text_sha256"))
 

@@ -34,6 +34,8 @@ from starboard.llm.tables import read_corpus, text_or_empty, without
 SAMPLE_DOCS = 8_000
 #: Window length and step in bytes.
 WINDOW, STEP = 64, 48
+#: Pieces of 256 bytes of ordinary text that its dictionary is trained on at most, drawn at random.
+ORDINARY_PIECES = 30_000
 #: Sizes of the dictionaries in bytes.
 ORDINARY_BYTES, TOXIC_BYTES = 32_768, 4_096
 #: A passage sets toxic text apart if its 5-byte pieces occur in at least this share of the
@@ -182,7 +184,7 @@ def fit_texts(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
              for label in (0, 1)]
     ordinary = [t[i:i + 256] for t in sides[0] for i in range(0, len(t), 256)]
     np.random.default_rng(0).shuffle(ordinary)
-    model = ToxicityModel(base, _train(ordinary[:30_000], ORDINARY_BYTES),
+    model = ToxicityModel(base, _train(ordinary[:ORDINARY_PIECES], ORDINARY_BYTES),
                           _distinct_passages(sides[1], sides[0])[-TOXIC_BYTES:])
     if not any(calibrates) or len({y for y, c in zip(toxic, calibrates, strict=True) if c}) < 2:
         calibrates = [True] * len(texts)

@@ -20,8 +20,6 @@ from starboard.llm.tables import read_corpus, stored
 from starboard.operators.sizing import broadcast_if_bounded
 from starboard.session import shuffle_partitions
 
-#: A domain name has no more labels than this.
-MOST_LABELS = 127
 #: The rules that ``judged_pages`` applies.
 PAGE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"),
               ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -74,7 +72,9 @@ def _tops(rules: DataFrame) -> DataFrame:
 
 def _fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule that fits each distinct ``host`` and ``path``, where there is one."""
-    levels = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(MOST_LABELS)))
+    # No rule fits more labels of a host than the longest one has.
+    most = rules.select(F.max(F.size(_labels(F.col("host"))))).first()[0] or 1
+    levels = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most)))
     probes = (urls.withColumn("labels", _labels(F.col("host")))
               .select("host", "path", "labels", F.explode(levels).alias("level"))
               .select(_key(F.slice("labels", F.lit(1), F.col("level")), F.col("path")).alias("key"),

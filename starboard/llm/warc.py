@@ -66,11 +66,14 @@ def _record(kind: str, record_id: str, fields: dict[str, object], block: bytes)
 
 
 def page_records(page_id: int | None, url: str | None, payload: bytes, record_id: str,
-                 refers_to: str | None) -> Iterator[bytes]:
-    """The records of one page: a revisit, or a response and its continuations."""
+                 refers_to: str | None, digest: str | None = None) -> Iterator[bytes]:
+    """The records of one page: a revisit, or a response and its continuations.
+
+    A revisit needs no payload, only its ``digest``.
+    """
     address = " ".join(url.split()) if url else None  # a header value is one line
     fields = {"WARC-Target-URI": address, "Page-ID": page_id,
-              "WARC-Payload-Digest": f"sha1:{sha1_digest(payload)}",
+              "WARC-Payload-Digest": f"sha1:{digest or sha1_digest(payload)}",
               "Content-Type": "application/http; msgtype=response"}
     if refers_to:
         yield _record("revisit", record_id, {
@@ -98,7 +101,8 @@ def _write_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in range(batch.num_rows):
             row = {name: batch.column(name)[page].as_py() for name in batch.schema.names}
             for record in page_records(row["page_id"], row["url"], row["html"].encode(),
-                                       row["record_id"], row["refers_to"]):
+                                       row["record_id"], row["refers_to"],
+                                       row["sha1"] and base64.b32encode(bytes.fromhex(row["sha1"])).decode()):
                 records.append(record)
                 size += len(record)
             if size > BATCH_BYTES:
@@ -119,18 +123,24 @@ def write_archives(pages: DataFrame, out: str | None = None, least_revisit: int
     out = out or work_dir(pages.sparkSession, "archives")
     rows = pages.select("page_id", "url", text_or_empty("html").alias("html"),
                         F.monotonically_increasing_id().alias("row"))
-    rows = rows.withColumn("payload", F.sha2(F.encode("html", "UTF-8"), 256))
-    first = rows.groupBy("payload").agg(F.min(F.struct(
+    # Responses are chosen among narrow rows. The html moves by row number alone, so copies
+    # of one page, however many, are spread over all tasks.
+    keys = rows.select("page_id", "row", F.sha2(F.encode("html", "UTF-8"), 256).alias("payload"),
+                       (F.octet_length("html") >= least_revisit).alias("may_revisit"))
+    first = keys.groupBy(F.col("payload").alias("same")).agg(F.min(F.struct(
         F.col("page_id").isNull().alias("none"), "page_id", "row")).alias("first"))
 
     def record_id(row) -> F.Column:  # one for each input row
         return F.regexp_replace(F.md5(F.concat_ws(" ", "payload", row)),
                                 "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
-    again = (F.col("row") != F.col("first.row")) & (F.octet_length("html") >= least_revisit)
-    written = rows.join(first, "payload").select(
-        "page_id", "url", F.when(again, "").otherwise(F.col("html")).alias("html"),
-        record_id("row").alias("record_id"),
-        F.when(again, record_id("first.row")).alias("refers_to"))
+    again = (F.col("row") != F.col("first.row")) & F.col("may_revisit")
+    # Null-safe equality shuffles both sides anew, which lets Spark split a large group.
+    roles = keys.join(first, F.col("payload").eqNullSafe(F.col("same"))).select(
+        "row", record_id("row").alias("record_id"), F.when(again, record_id("first.row")).alias("refers_to"))
+    revisit = F.col("refers_to").isNotNull()
+    written = rows.join(roles, "row").select(
+        "page_id", "url", F.when(revisit, "").otherwise(F.col("html")).alias("html"), "record_id", "refers_to",
+        F.when(revisit, F.sha1(F.encode("html", "UTF-8"))).alias("sha1"))
     (written.mapInArrow(_write_pages, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", END.decode()).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(out))

@@ -29,6 +29,16 @@ def test_every_page_comes_back(spark):
         assert sorted(map(str, [*revisits, first.page_id])) == sorted(map(str, ids))
 
 
+def test_revisits_state_the_digest_of_their_page(spark):
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(write_archives(pages))
+    heads = [head for f in files.collect() for head, _ in parse_records(gzip.decompress(bytes(f.content)))]
+    digests = {h["warc-record-id"]: h["warc-payload-digest"] for h in heads if h["warc-type"] == "response"}
+    revisits = [h for h in heads if h["warc-type"] == "revisit"]
+    assert len(revisits) == 5
+    assert all(h["warc-payload-digest"] == digests[h["warc-refers-to"]] for h in revisits)
+
+
 def pages_size():
     from pyspark.sql import functions as F
     return F.lit("an extra column")
