@@ -22,6 +22,8 @@ from starboard.plans import inputs
 from starboard.plans.daily import daily_run_dates, top_k_of_segments
 from starboard.plans.staged import lookup_counts, run_day_counts
 
+#: Largest rating that is added up.
+LARGEST = 1e9
 STAYS = "asin string, entered date, last_seen date, left_on date, run_dates bigint, best_rank int"
 
 
@@ -41,16 +43,25 @@ def seen_segments(reviews: DataFrame, calendar: DataFrame, first, last) -> DataF
     edges = seen.select("asin", "rating", F.explode(F.array(
         F.struct(F.col("a_runs_le").alias("at"), F.lit(1).alias("sign")),
         F.struct(F.col("b_cut_le").alias("at"), F.lit(-1).alias("sign")))).alias("edge"))
+    # Ratings leave the sums again, so these must be exact: decimals, and infinite ratings
+    # (any beyond LARGEST) counted by themselves.
+    rating, sign = F.col("rating"), F.col("edge.sign")
+    exact = F.when(F.abs("rating") <= LARGEST, rating).otherwise(0).cast("decimal(20,10)")
     changes = edges.groupBy("asin", F.col("edge.at").alias("__lo")).agg(
-        F.sum(F.coalesce("rating", F.lit(0.0)) * F.col("edge.sign")).alias("total"),
+        F.sum(F.coalesce(exact, F.lit(0)) * sign).alias("total"),
+        F.sum(F.when(rating > LARGEST, sign).otherwise(0)).alias("up"),
+        F.sum(F.when(rating < -LARGEST, sign).otherwise(0)).alias("down"),
         F.sum(F.when(F.col("rating").isNotNull(), F.col("edge.sign")).otherwise(0)).alias("rated"),
         F.sum("edge.sign").alias("reviews"))
     order = Window.partitionBy("asin").orderBy("__lo")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = changes.select("asin", "__lo", (F.lead("__lo").over(order) - 1).alias("__hi"),
-                          *[F.sum(c).over(upto).alias(c) for c in ("total", "rated", "reviews")])
-    return sums.where("reviews > 0").select(
-        "asin", "__lo", "__hi", F.when(F.col("rated") > 0, F.col("total") / F.col("rated")).alias("avg_note"))
+                          *[F.sum(c).over(upto).alias(c) for c in ("total", "up", "down", "rated", "reviews")])
+    infinite = F.lit(float("inf"))
+    mean = (F.when(F.col("rated") == 0, None).when((F.col("up") > 0) & (F.col("down") > 0), F.lit(float("nan")))
+            .when(F.col("up") > 0, infinite).when(F.col("down") > 0, -infinite)
+            .otherwise((F.col("total").cast("decimal(28,10)") / F.col("rated")).cast("double")))
+    return sums.where("reviews > 0").select("asin", "__lo", "__hi", mean.alias("avg_note"))
 
 
 def leaderboard_stays(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
