@@ -25,8 +25,10 @@ from starboard.llm.tables import read_corpus, stored
 
 #: Items searched for in one pass over the documents, and characters of their texts.
 ITEMS_AT_ONCE, CHARS_AT_ONCE = 5_000, 4_000_000
+#: Documents whose terms are counted before they are handed on.
+DOCS_AT_ONCE = 500
 #: Numbers in the matrix of term values that a task holds.
-CELLS = 1 << 23
+CELLS = 1 << 21
 #: Documents and items in the lowest nodes of their hierarchies.
 DOC_LEAF, ITEM_LEAF = 16, 8
 #: Children of a node above.
@@ -48,20 +50,21 @@ def _term_counts(ids: dict[bytes, int]) -> Callable:
     """Reads (doc_id, text) and returns (doc_id, n, terms, counts) of texts with any term."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, lengths, terms, counts = [], [], [], []
-            texts = batch.column("text").cast(pa.binary())
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-                found = split_terms(text.as_py() or b"")
-                if found:
-                    held = Counter(map(ids.get, found))
-                    held.pop(None, None)
-                    docs.append(doc_id)
-                    lengths.append(len(found))
-                    terms.append(list(held))
-                    counts.append(list(held.values()))
-            yield pa.record_batch([pa.array(docs, pa.int64()), pa.array(lengths, pa.int64()),
-                                   pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int64()))],
-                                  names=["doc_id", "n", "terms", "counts"])
+            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(start, DOCS_AT_ONCE)
+                docs, lengths, terms, counts = [], [], [], []
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary())):
+                    found = split_terms(text.as_py() or b"")
+                    if found:
+                        held = Counter(map(ids.get, found))
+                        held.pop(None, None)
+                        docs.append(doc_id)
+                        lengths.append(len(found))
+                        terms.append(np.fromiter(held.keys(), np.int32, len(held)))
+                        counts.append(np.fromiter(held.values(), np.int64, len(held)))
+                yield pa.record_batch([
+                    pa.array(docs, pa.int64()), pa.array(lengths, pa.int64()), pa.array(terms, pa.list_(pa.int32())),
+                    pa.array(counts, pa.list_(pa.int64()))], names=["doc_id", "n", "terms", "counts"])
     return read
 
 
