@@ -125,20 +125,24 @@ def _search(best: Best, root: ItemNode, leaves: list[ItemNode], values: np.ndarr
     while len(levels[-1]) > 1:
         levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), FANOUT), axis=0))
 
-    def visit(node: ItemNode, level: int, nodes: np.ndarray) -> None:
-        bounds = levels[level][np.ix_(nodes, node.terms)] @ node.most
-        for at in nodes[np.argsort(-bounds, kind="stable")][:(bounds >= best.weakest(node.items).min()).sum()]:
-            for child in node.children:
-                visit(child, level, np.array([at]))
-            if not node.children and level:
-                visit(node, level - 1, np.arange(at * FANOUT, min((at + 1) * FANOUT, len(levels[level - 1]))))
-            elif not node.children:
-                able = levels[0][at, node.terms] @ node.values.T >= best.weakest(node.items)
-                if able.any():
-                    docs = slice(at * DOC_LEAF, (at + 1) * DOC_LEAF)
-                    best.add(node.items[able], node.values[able] @ values[docs, node.terms].T, ids[docs])
-
-    visit(root, len(levels) - 1, np.arange(len(levels[-1])))
+    _visit(best, root, levels, len(levels) - 1, np.arange(len(levels[-1])), values, ids)
+
+
+def _visit(best: Best, node: ItemNode, levels: list[np.ndarray], level: int, nodes: np.ndarray,
+           values: np.ndarray, ids: np.ndarray) -> None:
+    """Search below these document nodes of a level for the items of a node."""
+    bounds = levels[level][np.ix_(nodes, node.terms)] @ node.most
+    for at in nodes[np.argsort(-bounds, kind="stable")][:(bounds >= best.weakest(node.items).min()).sum()]:
+        for child in node.children:
+            _visit(best, child, levels, level, np.array([at]), values, ids)
+        if not node.children and level:
+            below = np.arange(at * FANOUT, min((at + 1) * FANOUT, len(levels[level - 1])))
+            _visit(best, node, levels, level - 1, below, values, ids)
+        elif not node.children:
+            able = levels[0][at, node.terms] @ node.values.T >= best.weakest(node.items)
+            if able.any():
+                docs = slice(at * DOC_LEAF, (at + 1) * DOC_LEAF)
+                best.add(node.items[able], node.values[able] @ values[docs, node.terms].T, ids[docs])
 
 
 def _rank(items: list[Counter], weights: np.ndarray, n_docs: int, n_terms: int, k: int) -> Callable:
