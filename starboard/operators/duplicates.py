@@ -21,9 +21,10 @@ def _suspects(reviews: DataFrame, id_col: str) -> DataFrame:
     Only hashes are grouped here; whole fields are compared among these rows alone.
     """
     digest = F.xxhash64(*[_groupable(reviews, c) for c in reviews.columns if c != id_col])
-    repeated = reviews.select(digest.alias("__hash")).groupBy("__hash").count().where(
-        "count > 1").select("__hash")
-    return reviews.withColumn("__hash", digest).join(repeated, "__hash", "left_semi").drop("__hash")
+    repeated = reviews.select(digest.alias("__same")).groupBy("__same").count().where("count > 1")
+    # Null-safe equality shuffles both sides anew, which lets Spark split a large group.
+    same = F.col("__hash").eqNullSafe(F.col("__same"))
+    return reviews.withColumn("__hash", digest).join(repeated, same, "left_semi").drop("__hash")
 
 
 def duplicate_groups(reviews: DataFrame, id_col: str = "_id") -> DataFrame:

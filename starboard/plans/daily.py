@@ -112,13 +112,15 @@ def publish_top(result: DataFrame, root: str, pipeline: str, as_of) -> str:
 
 
 def daily_top15(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                out_root: str | None = None) -> DataFrame:
+                out_root: str | None = None, reviews: DataFrame | None = None) -> DataFrame:
     """The run date's 15 best products, worst first, published as a CSV snapshot.
 
-    Returns the snapshot as published.
+    ``reviews`` is the collection read from elsewhere (``read_reviews`` takes any format);
+    without it that of ``data_dir`` is ranked. Returns the snapshot as published.
     """
     root = inputs.output_root(spark, "daily_top15", out_root)
-    rel = publish_top(winners(inputs.reviews(spark, data_dir), as_of), root,
+    reviews = inputs.reviews(spark, data_dir) if reviews is None else reviews
+    rel = publish_top(winners(reviews, as_of), root,
                       "daily_update", as_of)
     return files.read_snapshot(spark, root, rel, TOP_SCHEMA).select(
         *TOP_COLUMNS)

@@ -310,9 +310,12 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     # The smallest key wins: flags put missing values after present ones, and
     # negated values turn "descending" into "ascending".
     order = F.struct(rating.isNull(), -rating, F.col("unixReviewTime").isNull(),
-                     -F.col("unixReviewTime"), F.col("_id"))
+                     -F.col("unixReviewTime"), F.col("_id").alias("_id"))
+    # Winners are found among narrow rows; only theirs are fetched whole.
+    first = reviews.groupBy("asin").agg(F.min(order)["_id"].alias("__first"))
+    found = reviews.join(first.select(F.col("__first").alias("_id")), "_id", "left_semi")
     others = [c for c in REVIEW_FIELDS if c != "asin"]
-    best = reviews.groupBy("asin").agg(F.min_by(F.struct(*others), order).alias("__row"))
+    best = found.groupBy("asin").agg(F.min_by(F.struct(*others), order).alias("__row"))
     return best.select(*[F.col("asin") if c == "asin" else F.col("__row")[c].alias(c)
                          for c in REVIEW_FIELDS])
 
@@ -370,8 +373,8 @@ def export_csv(spark: SparkSession, data_dir: str, out_root: str | None = None)
                             ["asin", "reviewerID", "reviewerName", "overall", "unixReviewTime"])
 
 
-def _raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return project_exclude(inputs.reviews(spark, data_dir)).select(*RAW_FIELDS)
+def _raw_rows(spark: SparkSession, data_dir: str, reviews: DataFrame | None = None) -> DataFrame:
+    return project_exclude(inputs.reviews(spark, data_dir) if reviews is None else reviews).select(*RAW_FIELDS)
 
 
 def stage_json(spark: SparkSession, data_dir: str, logical_date: str = DEFAULT_AS_OF,
@@ -390,12 +393,16 @@ def load_with_count(spark: SparkSession, data_dir: str, out_root: str | None = N
 
 
 def raw_load(spark: SparkSession, data_dir: str, logical_date: str = DEFAULT_AS_OF,
-             out_root: str | None = None) -> DataFrame:
+             out_root: str | None = None, reviews: DataFrame | None = None) -> DataFrame:
     """Raw load: stage the projected reviews as JSON, load the staged lines into
-    ``reviews_raw`` checking rows loaded against rows offered; return the table."""
+    ``reviews_raw`` checking rows loaded against rows offered; return the table.
+
+    ``reviews`` is the collection read from elsewhere (``read_reviews`` takes any format);
+    without it that of ``data_dir`` is loaded.
+    """
     root = inputs.output_root(spark, "raw_load", out_root)
     offered = Observation("offered_raw")
-    rows = _raw_rows(spark, data_dir).observe(offered, F.count(F.lit(1)).alias("rows"))
+    rows = _raw_rows(spark, data_dir, reviews).observe(offered, F.count(F.lit(1)).alias("rows"))
     staged = files.stage_json(rows, f"{root}/stage", logical_date, RAW_SCHEMA)
     tables.load_with_count(staged, root, "reviews_raw", offered=int(offered.get["rows"]))
     return tables.read_table(spark, root, "reviews_raw", RAW_SCHEMA)
