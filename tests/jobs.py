@@ -1,6 +1,6 @@
 """The library's batch jobs by name, as the tests call them."""
 
-from starboard.plans import calendar, daily, full_history, staged, stays
+from starboard.plans import behaviour, calendar, daily, full_history, staged, stays
 from starboard.streaming import reviews as stream_reviews
 
 JOBS = {
@@ -52,5 +52,6 @@ JOBS = {
     "refresh_leaderboard": stream_reviews.refresh_leaderboard,
     "load_export_to_table": full_history.load_export_to_table,
     "leaderboard_stays": stays.leaderboard_stays,
+    "rating_before_review": behaviour.rating_before_review,
     "ingest_review_docs": staged.ingest_review_docs,
 }
