@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 import starboard.llm.fingerprints as module
 from starboard.llm.fingerprints import as_text, digests, entropy_classes, fingerprint_neighbours, likeness
@@ -31,6 +32,34 @@ def test_digests_do_not_depend_on_neighbours_or_blocks(monkeypatch):
     assert together[0] == "" and len(set(together)) == len(texts)
 
 
+def plain_digest(text: bytes, ranks) -> bytes:
+    """The rules read one by one: every window of 64 features votes for its rarest."""
+    features = [text[i:i + 64] for i in range(len(text) - 63)]
+    spread = [sum(int(module.WEIGHT[n]) for n in Counter(f).values()) for f in features]
+    rank = [int(ranks[(module.WEIGHT[64] - s) * 255 // module.WEIGHT[64]]) for s in spread]
+    votes = Counter(min(range(max(first, 0), min(first + 64, len(features))), key=lambda i: (rank[i], i))
+                    for first in range(-63, len(features)) if features)
+    chosen = sorted(i for i, n in votes.items() if n >= module.POPULAR) or [0] * bool(text)
+    hashes = list(dict.fromkeys(xxhash.xxh64_intdigest(text[i:i + 64]) for i in chosen))
+    filters = b""
+    for at in range(0, len(hashes), module.FILTER_FEATURES):
+        bits = ["0"] * module.FILTER_BITS
+        for h in hashes[at:at + module.FILTER_FEATURES]:
+            for k in range(module.HASHES):
+                bits[(h >> 11 * k) % module.FILTER_BITS] = "1"
+        filters += int("".join(bits), 2).to_bytes(module.FILTER_BITS // 8)
+    return filters
+
+
+def test_digests_equal_a_plain_reading_of_the_rules():
+    rng = np.random.default_rng(4)
+    words = [rng.integers(97, 123, n).astype(np.uint8).tobytes() for n in rng.integers(1, 9, 80)]
+    texts = [b" ".join(rng.choice(words, n)) for n in (0, 3, 11, 40, 900, 4000)]
+    texts += ["é€ über ".encode() * 30, b"a" * 500]
+    ranks = rng.permutation(256)
+    assert [d.tobytes() for d in digests(texts, ranks)] == [plain_digest(t, ranks) for t in texts]
+
+
 def test_likeness():
     rng = np.random.default_rng(2)
     a, b = (rng.integers(97, 123, 40_000).astype(np.uint8).tobytes() for _ in range(2))
