@@ -7,6 +7,8 @@ random order of all rows; it is cut into shards whose row counts differ by one a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -17,20 +19,41 @@ from pyspark.sql import types as T
 
 from starboard.llm.tables import read_corpus, text_or_empty, without
 from starboard.operators.sizing import broadcast_if_bounded
-from starboard.session import work_dir
+from starboard.session import shuffle_partitions, work_dir
 
 #: Text bytes meant for one bucket.
 BUCKET_BYTES = 32 << 20
+#: Tasks that buckets are dealt out to, for each shuffle partition of the session, at most.
+BUCKET_TASKS = 10
+#: Rows handed to Spark at a time.
+BATCH_ROWS = 1_000
 
 
 def _shuffler(seed: int):
-    def shuffle(key: tuple, bucket: pa.Table) -> pa.Table:
+    """Reads rows (doc, hash, bucket) sorted by bucket, and puts each bucket in random order."""
+    def shuffled(bucket: int, parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts)
         # Rows arrive in any order; sorting them first makes reruns agree.
-        bucket = bucket.take(pa.compute.sort_indices(bucket["hash"]))
-        order = np.random.default_rng([seed, key[0].as_py()]).permutation(bucket.num_rows)
-        places = pa.array(np.arange(bucket.num_rows), pa.int64())
-        return pa.table([bucket["doc"].take(order), bucket["bucket"], places],
-                        ["doc", "bucket", "place"])
+        rows = rows.take(pa.compute.sort_indices(rows["hash"]))
+        order = np.random.default_rng([seed, bucket]).permutation(rows.num_rows)
+        places = pa.array(np.arange(rows.num_rows), pa.int64())
+        yield from pa.table([rows["doc"].take(order), rows["bucket"], places],
+                            ["doc", "bucket", "place"]).to_batches(BATCH_ROWS)
+
+    def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        for batch in batches:
+            buckets = batch.column("bucket").to_numpy()
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(buckets)) + 1), len(buckets)]):
+                if start == stop:
+                    continue
+                if held and buckets[start] != current:
+                    yield from shuffled(current, held)
+                    held = []
+                current = int(buckets[start])
+                held.append(batch.slice(start, stop - start))
+        if held:
+            yield from shuffled(current, held)
     return shuffle
 
 
@@ -59,7 +82,10 @@ def write_shards(docs: DataFrame, shards: int = 16, seed: int = 1, text: str = "
                            F.sum("n").over(Window.partitionBy()).alias("total"))
     schema = T.StructType([rows.schema["doc"], T.StructField("bucket", T.LongType()),
                            T.StructField("place", T.LongType())])
-    placed = (rows.groupBy("bucket").applyInArrow(_shuffler(seed), schema)
+    # Buckets are dealt out by number, so that every task gets as many as any other.
+    tasks = min(buckets, BUCKET_TASKS * shuffle_partitions(spark))
+    dealt = rows.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
+    placed = (dealt.mapInArrow(_shuffler(seed), schema)
               .join(broadcast_if_bounded(starts, buckets), "bucket")
               .withColumn("at", F.col("start") + F.col("place"))
               .withColumn("shard", F.expr(f"cast(at * {shards} div total AS int)"))
