@@ -1,5 +1,5 @@
-"""What reviewers and their ratings do over time: the dense core, the rating before each
-review, and periods of steady rating."""
+"""What reviewers and their ratings do: the dense core, the rating before each review, trust
+in reviewers, and periods of steady rating."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from starboard.plans import inputs
 from starboard.sources import tables
 
+#: Ratings' worth of doubt about a reviewer, and the largest change of a settled score.
+DOUBT, SETTLED = 10, 1e-6
 #: Totals of two divisions closer than this are equal.
 TIE = 1e-6
 PERIODS = T.ArrayType(T.StructType([
@@ -85,6 +87,51 @@ def rating_before_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.join(before, same).select("_id", "asin", "note_before", "reviews_before")
 
 
+# ---------------------------------------------------------------- trust
+
+def _reviewer_trust(judged: DataFrame) -> DataFrame:
+    """Each reviewer's trust, from (reviewerID, rating, score): high where they agree with
+    others. ``DOUBT`` keeps reviewers of few products near 1."""
+    apart = F.sum((F.col("rating") - F.col("score")) ** 2)
+    return judged.groupBy(F.col("reviewerID").alias("__reviewer")).agg(
+        ((F.count(F.lit(1)) + DOUBT) / (apart + DOUBT)).alias("trust"))
+
+
+def settle_scores(ratings: DataFrame, root: str) -> DataFrame:
+    """(asin, score, plain_note, reviewers) with scores weighted by trust, once neither changes.
+
+    ``ratings`` has one (reviewerID, asin, rating) for each pair. Every round joins the ratings
+    with the scores of the last one, which are written out, and so does not grow with rounds.
+    """
+    scores = tables.write_table(ratings.groupBy("asin").agg(
+        F.avg("rating").alias("score"), F.avg("rating").alias("plain_note"),
+        F.count(F.lit(1)).alias("reviewers")), root, "scores")
+    moved = 1.0
+    while moved > SETTLED:
+        judged = ratings.join(scores, "asin")
+        # Null-safe equality shuffles both sides anew, which lets Spark split a busy reviewer.
+        weighted = judged.join(_reviewer_trust(judged), F.col("reviewerID").eqNullSafe(F.col("__reviewer")))
+        scores = tables.write_table(weighted.groupBy("asin").agg(
+            (F.sum(F.col("rating") * F.col("trust")) / F.sum("trust")).alias("score"), F.max("score").alias("before"),
+            F.max("plain_note").alias("plain_note"), F.max("reviewers").alias("reviewers")), root, "scores")
+        moved = scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        scores = scores.drop("before")
+    return scores
+
+
+def trusted_ratings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Each product's rating with reviewers weighted by how well they agree with others,
+    beside the plain mean. The trust of every reviewer is kept as table ``reviewer_trust``."""
+    root = inputs.output_root(spark, "trusted_ratings", out_root)
+    rated = inputs.reviews(spark, data_dir).select("reviewerID", "asin", _finite().alias("rating")).dropna()
+    ratings = tables.write_table(rated.groupBy("reviewerID", "asin").agg(F.avg("rating").alias("rating")),
+                                 root, "ratings")
+    scores = settle_scores(ratings, root)
+    trust = _reviewer_trust(ratings.join(scores, "asin")).withColumnRenamed("__reviewer", "reviewerID")
+    tables.write_table(trust, root, "reviewer_trust")
+    return scores.select("asin", F.col("score").alias("trusted_note"), "plain_note", "reviewers")
+
+
 # ---------------------------------------------------------------- steady periods
 
 def steady_periods(counts: np.ndarray, sums: np.ndarray, squares: np.ndarray, penalty: float) -> tuple[int, ...]:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from starboard.plans import behaviour
+from starboard.sources import tables
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -47,6 +48,32 @@ def test_core_unravels_a_long_chain(spark, out):
     assert sorted(map(tuple, behaviour.core_pairs(pairs, 2, out).collect())) == square
 
 
+def test_trusted_ratings_equal_a_plain_loop(spark, folder, out):
+    pairs = defaultdict(list)
+    for r in spark.read.parquet(f"{folder}/game_reviews.parquet").select("reviewerID", "asin", "overall").collect():
+        if None not in tuple(r) and math.isfinite(r.overall):
+            pairs[r.reviewerID, r.asin].append(r.overall)
+    ratings = {key: sum(x) / len(x) for key, x in pairs.items()}
+    trust, scores, moved = defaultdict(lambda: 1.0), {}, 1.0
+    while moved > 1e-6:
+        sums = defaultdict(lambda: [0.0, 0.0, 0.0, 0])
+        for (reviewer, asin), x in ratings.items():
+            sums[asin] = [a + b for a, b in zip(sums[asin], (trust[reviewer] * x, trust[reviewer], x, 1))]
+        new = {asin: total / weight for asin, (total, weight, _, _) in sums.items()}
+        moved = max(abs(new[a] - scores.get(a, 9e9)) for a in new)
+        scores, apart = new, defaultdict(lambda: [0, 0.0])
+        for (reviewer, asin), x in ratings.items():
+            apart[reviewer] = [apart[reviewer][0] + 1, apart[reviewer][1] + (x - scores[asin]) ** 2]
+        trust = {r: (n + 10) / (s + 10) for r, (n, s) in apart.items()}
+    got = {r.asin: r for r in behaviour.trusted_ratings(spark, folder, out).collect()}
+    assert got.keys() == scores.keys()
+    for asin, r in got.items():
+        assert r.trusted_note == pytest.approx(scores[asin], abs=1e-5)
+        assert (r.plain_note, r.reviewers) == (pytest.approx(sums[asin][2] / sums[asin][3]), sums[asin][3])
+    kept = {r.reviewerID: r.trust for r in tables.read_table(spark, out, "reviewer_trust").collect()}
+    assert kept == pytest.approx(trust, abs=1e-4)
+
+
 def cost(ratings, starts, penalty):
     total = 0.0
     for a, b in zip(starts, [*starts[1:], len(ratings)]):
