@@ -5,8 +5,7 @@ Spark's VARIANT type, into the collection's declared fields; a line that is
 not one JSON object, or lacks an ``_id``, a non-empty ``asin`` or an integer
 ``unixReviewTime``, is quarantined with the first reason that applies. Valid
 lines are merged into the collection by ``_id``: per ``_id`` the latest delivery
-(greatest ``ingested_at``, then ``doc_seq``) replaces the row whole, chosen by a
-``max_by`` that combines map-side.
+(greatest ``ingested_at``, then ``doc_seq``) replaces the row whole.
 
 Late arrivals are counted against the run calendar without pairing lines with
 run dates: for a sorted set of run dates, "how many run dates up to day x" and
@@ -148,8 +147,8 @@ def refresh_table(spark: SparkSession, collection: DataFrame, deliveries: DataFr
 
     The reviews' fields that figures depend on are kept beside the table and merged like the
     collection. Only figures of keys that a replaced or accepted review belongs to are computed
-    again, and only partitions (by a hash of the asin) that hold such a key are written. The keys are noted before the
-    merge, so that a refresh that failed in between is made up for by the next one.
+    again, and only partitions (by a hash of the asin) that hold such a key are written. The
+    keys are noted before the merge, so that the next refresh makes up for one that failed.
     """
     path, reviews, noted = tables.table_path(root, name), f"{name}_reviews", f"{name}_touched"
     day = review_day("unixReviewTime").alias("review_day")
