@@ -27,6 +27,18 @@ def test_words_give_the_tokens_of_the_text(tokenizer):
     assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
 
 
+def test_marks_that_join_only_small_letters(tokenizer):
+    odd = ["H\u0331a b", "T\u0308, t\u0308!", "plain, words"]
+    got = [np.frombuffer(x, "<u4").tolist() for x in WordTokens(tokenizer).encode([t.encode() for t in odd])]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+
+
+def test_a_word_is_tokenized_once_whatever_follows_it(tokenizer):
+    words = WordTokens(tokenizer)
+    list(words.encode([b"Word word, WORD!! word*** (word)", "Été été. été...".encode()]))
+    assert {w.decode() for w in words} == {"word", ",", "!!", "***", "(word", ")", "été", "Été", ".", "..."}
+
+
 def test_pieces_and_sequences(corpus, tokenizer):
     rows = pack_documents(corpus, with_ids=True).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
