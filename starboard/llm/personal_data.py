@@ -6,18 +6,19 @@ overlapping spans around every ``@`` and every run of digits, boosted trees judg
 its format and context, and spans at or above a calibrated probability are added where they
 overlap nothing found before.
 
-The trees learn from candidates of the corpus itself: a candidate counts as right if it
-would pass its kind's checks standing alone. The fit uses a bounded sample
-(``SAMPLE_CANDIDATES``); every whole text is searched.
+The trees learn from all candidates of the corpus itself: a candidate counts as right if it
+would pass its kind's checks standing alone. Those with equal features are counted first, so
+that the fit works on the different ones, weighted by their number.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect, bisect_left
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from itertools import accumulate, islice
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -30,12 +31,12 @@ from starboard.llm.tables import read_corpus, stored, text_or_empty
 
 KINDS = ["email", "ip", "card", "phone"]
 EMAIL, IP, CARD, PHONE = range(4)
-#: Candidates fetched to fit the trees, and the share of them that calibrates.
-SAMPLE_CANDIDATES, CALIBRATION = 20_000, 0.3
+#: Share of the candidates that calibrates the trees fitted to the others.
+CALIBRATION = 0.3
+#: Steps of probability that the calibration tells apart.
+STEPS = 1_000
 #: Least share of right spans among those at or above the calibrated probability.
 LEAST_PRECISION = 0.995
-#: Candidates of one text that fail the check of their kind and yet are kept, as counterexamples.
-COUNTEREXAMPLES = 1_000
 #: Candidates handed to Spark at a time.
 BATCH_ROWS = 20_000
 #: Digits that one candidate of several numbers may hold.
@@ -147,20 +148,22 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
 
 
 SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
-CANDIDATE = pa.struct([*SPAN, ("found", pa.bool_()), ("label", pa.float64()), *((f, pa.float64()) for f in FEATURES)])
+CANDIDATE = pa.struct([*SPAN, ("found", pa.bool_()), ("n", pa.int64()), ("label", pa.float64()),
+                       *((f, pa.float64()) for f in FEATURES)])
 SPAN_DDL = "kind int, start long, `end` long"
-CANDIDATE_DDL = f"{SPAN_DDL}, found boolean, label double, " + ", ".join(f"{f} double" for f in FEATURES)
+CANDIDATE_DDL = f"{SPAN_DDL}, found boolean, n long, label double, " + ", ".join(f"{f} double" for f in FEATURES)
 
 
 def _examined(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """The candidates of a text with their features.
+    """The candidates of a text with their features, and ``n``, how many a row stands for.
 
-    One that fails the check of its kind serves only as a counterexample, and counts as found
-    so that it is never judged. So does one that overlaps a pattern's span.
+    Those that fail the check of their kind serve only as counterexamples. They are counted by
+    their features, have no place, and pass for found so that they are never judged. So does
+    one that overlaps a pattern's span.
     """
     spans = sorted(spans, key=lambda s: s[1])
     starts, ends = [s[1] for s in spans], list(accumulate((s[2] for s in spans), max))
-    last, seen, failed = -1, set(), 0
+    last, seen, failed = -1, set(), Counter()
     for candidate in candidates(text):
         kind, start, end = candidate
         if start != last:
@@ -168,14 +171,21 @@ def _examined(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
         if candidate in seen:
             continue
         seen.add(candidate)
-        span, before = text[start:end], bisect_left(starts, end)
-        able = (kind != PHONE or span[0] == "+") and _valid(kind, span)
-        failed += not able
-        if able or failed <= COUNTEREXAMPLES:
-            yield {"kind": kind, "start": start, "end": end,
-                   "found": not able or before > 0 and ends[before - 1] > start,
-                   "label": float(_alone(kind, span)),
-                   **dict(zip(FEATURES, features(text, kind, start, end), strict=True))}
+        span, before, format_ = text[start:end], bisect_left(starts, end), features(text, kind, start, end)
+        if (kind != PHONE or span[0] == "+") and _valid(kind, span):
+            yield {"kind": kind, "start": start, "end": end, "found": before > 0 and ends[before - 1] > start,
+                   "n": 1, "label": float(_alone(kind, span)), **dict(zip(FEATURES, format_, strict=True))}
+            continue
+        failed[tuple(format_)] += 1
+        if len(failed) >= BATCH_ROWS:
+            yield from _counterexamples(failed)
+            failed.clear()
+    yield from _counterexamples(failed)
+
+
+def _counterexamples(failed: Counter) -> Iterator[dict]:
+    for format_, n in failed.items():
+        yield {"kind": int(format_[0]), "found": True, "n": n, "label": 0.0, **dict(zip(FEATURES, format_, strict=True))}
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,29 +214,39 @@ def _as_batch(rows: list[dict], ids: pa.Array) -> pa.RecordBatch:
         pa.array([r.get("candidate") for r in rows], CANDIDATE)], ["row", "id", "spans", "candidate"])
 
 
+def _examples(proposed: DataFrame) -> DataFrame:
+    """How many candidates (``n``) have the same features and label, in the calibrating share
+    and in the rest."""
+    calibrates = F.pmod(F.xxhash64("row", *FEATURES), F.lit(100)) < int(100 * CALIBRATION)
+    keys = ["calibrates", "label", *FEATURES]
+    return stored(proposed.withColumn("calibrates", calibrates).groupBy(*keys).agg(
+        F.sum("n").cast("double").alias("n")).sortWithinPartitions(*keys), "candidates")
+
+
 def _judged(proposed: DataFrame) -> DataFrame | None:
     """The candidates outside of known spans that the trees accept; None without examples."""
-    sample = (proposed.withColumn("_at", F.xxhash64("row", "kind", "start", "end"))
-              .orderBy("_at", "row", "kind", "start", "end").limit(SAMPLE_CANDIDATES))
-    sample = stored(sample.coalesce(1), "candidates")  # bounded, so one part is enough
-    calibrates = F.pmod(F.xxhash64("_at"), F.lit(100)) < int(100 * CALIBRATION)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    learned = vectors.transform(sample.where(~calibrates))
-    if learned.agg(F.count_distinct("label")).first()[0] < 2:
+    examples = vectors.transform(_examples(proposed))
+    learned = examples.where("NOT calibrates")
+    labels, different = learned.agg(F.count_distinct("label"), F.count(F.lit(1))).first()
+    if labels < 2:
         return None
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(learned)
-    sure = vector_to_array("probability")[1].alias("sure")
-    held = trees.transform(vectors.transform(sample.where(calibrates))).select(sure, "label").toArrow()
-    rows = sorted(zip(held["sure"].to_pylist(), held["label"].to_pylist(), strict=True), reverse=True)
-    least, right = None, 0.0
-    for n, (p, label) in enumerate(rows, 1):
-        right += label
-        if right >= LEAST_PRECISION * n and (n == len(rows) or rows[n][0] < p):
-            least = p
+    # Spark looks at the square of maxBins examples to choose where features may be split.
+    bins = max(32, isqrt(different) + 1)
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="n", maxBins=bins).fit(learned)
+    sure = vector_to_array("probability")[1]
+    step = F.floor(sure * STEPS)
+    held = trees.transform(examples.where("calibrates")).groupBy(step.alias("step")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right"))
+    least, n, right = None, 0.0, 0.0
+    for row in sorted(held.collect(), reverse=True):  # at most one for each step
+        n, right = n + row["n"], right + row["right"]
+        if right >= LEAST_PRECISION * n:
+            least = row["step"]
     if least is None:
         return None
     judged = trees.transform(vectors.transform(proposed.where("NOT found")))
-    return judged.select("row", "kind", "start", "end", sure).where(F.col("sure") >= least)
+    return judged.where(step >= least).select("row", "kind", "start", "end", sure.alias("sure"))
 
 
 def _greedy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

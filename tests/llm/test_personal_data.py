@@ -52,8 +52,17 @@ def test_a_text_of_spaced_digits_is_handed_on_in_bounded_batches(monkeypatch):
     rows = [r for b in batches for r in b.to_pylist()]
     assert {(r["row"], r["id"]) for r in rows} == {(7, 1)}
     assert [tuple(s.values()) for s in rows[0]["spans"]] == plain_spans(text)
-    failed = sum(r["candidate"]["label"] == 0 for r in rows[1:])
-    assert failed <= personal_data.COUNTEREXAMPLES < len(rows)
+    assert sum(r["candidate"]["n"] for r in rows[1:]) == len(set(candidates(text)))
+
+
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    taken = []
+    examples = personal_data._examples
+    monkeypatch.setattr(personal_data, "_examples", lambda df: taken.append(examples(df)) or taken[0])
+    texts = [" ".join(str((i + j) * 7919 % 9973) for j in range(40)) + f" +1 555 010 {1000 + i}" for i in range(300)]
+    find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    proposed = sum(len(set(candidates(t))) for t in texts)
+    assert taken[0].agg({"n": "sum"}).first()[0] == proposed > 20_000
 
 
 def test_phone_of_many_groups_is_added_whole(spark):
