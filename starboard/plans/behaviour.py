@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starboard.operators.ranking import dense_ids
 from starboard.plans import inputs
 from starboard.sources import tables
 
@@ -98,38 +99,48 @@ def _reviewer_trust(judged: DataFrame) -> DataFrame:
 
 
 def settle_scores(ratings: DataFrame, root: str) -> DataFrame:
-    """(asin, score, plain_note, reviewers) with scores weighted by trust, once neither changes.
+    """(asin, score) with scores weighted by trust, once neither changes.
 
-    ``ratings`` has one (reviewerID, asin, rating) for each pair. Every round joins the ratings
-    with the scores of the last one, which are written out, and so does not grow with rounds.
+    ``ratings`` has one (reviewerID, asin, rating) for each pair, and only these columns are
+    shuffled. Every round joins the ratings with the scores of the last one, which are written
+    out, and so does not grow with rounds.
     """
-    scores = tables.write_table(ratings.groupBy("asin").agg(
-        F.avg("rating").alias("score"), F.avg("rating").alias("plain_note"),
-        F.count(F.lit(1)).alias("reviewers")), root, "scores")
+    scores = tables.write_table(ratings.groupBy("asin").agg(F.avg("rating").alias("score")), root, "scores")
     moved = 1.0
     while moved > SETTLED:
-        judged = ratings.join(scores, "asin")
+        trust = _reviewer_trust(ratings.join(scores, "asin"))
         # Null-safe equality shuffles both sides anew, which lets Spark split a busy reviewer.
-        weighted = judged.join(_reviewer_trust(judged), F.col("reviewerID").eqNullSafe(F.col("__reviewer")))
+        weighted = ratings.join(trust, F.col("reviewerID").eqNullSafe(F.col("__reviewer")))
+        before = scores.withColumnRenamed("score", "before")
         scores = tables.write_table(weighted.groupBy("asin").agg(
-            (F.sum(F.col("rating") * F.col("trust")) / F.sum("trust")).alias("score"), F.max("score").alias("before"),
-            F.max("plain_note").alias("plain_note"), F.max("reviewers").alias("reviewers")), root, "scores")
-        moved = scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
-        scores = scores.drop("before")
+            (F.sum(F.col("rating") * F.col("trust")) / F.sum("trust")).alias("score")), root, "scores")
+        moved = scores.join(before, "asin").agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
     return scores
 
 
 def trusted_ratings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Each product's rating with reviewers weighted by how well they agree with others,
-    beside the plain mean. The trust of every reviewer is kept as table ``reviewer_trust``."""
+    beside the plain mean. The trust of every reviewer is kept as table ``reviewer_trust``.
+
+    Reviewers and products are numbered first, since every round shuffles all ratings and
+    numbers take far less room than the keys.
+    """
     root = inputs.output_root(spark, "trusted_ratings", out_root)
     rated = inputs.reviews(spark, data_dir).select("reviewerID", "asin", _finite().alias("rating")).dropna()
-    ratings = tables.write_table(rated.groupBy("reviewerID", "asin").agg(F.avg("rating").alias("rating")),
-                                 root, "ratings")
+    pairs = rated.groupBy("reviewerID", "asin").agg(F.avg("rating").alias("rating"))
+    products, reviewers = (tables.write_table(dense_ids(rated, key, "number"), root, name)
+                           for key, name in (("asin", "rated_products"), ("reviewerID", "reviewers")))
+    ratings = tables.write_table(
+        pairs.join(products.withColumnRenamed("number", "product"), "asin").join(reviewers, "reviewerID").select(
+            F.col("number").alias("reviewerID"), F.col("product").alias("asin"), "rating"), root, "ratings")
     scores = settle_scores(ratings, root)
-    trust = _reviewer_trust(ratings.join(scores, "asin")).withColumnRenamed("__reviewer", "reviewerID")
-    tables.write_table(trust, root, "reviewer_trust")
-    return scores.select("asin", F.col("score").alias("trusted_note"), "plain_note", "reviewers")
+    trust = _reviewer_trust(ratings.join(scores, "asin"))
+    tables.write_table(reviewers.join(trust, F.col("number") == F.col("__reviewer")).select("reviewerID", "trust"),
+                       root, "reviewer_trust")
+    plain = ratings.groupBy(F.col("asin").alias("number")).agg(
+        F.avg("rating").alias("plain_note"), F.count(F.lit(1)).alias("reviewers"))
+    return products.join(plain, "number").join(scores.withColumnRenamed("asin", "number"), "number").select(
+        "asin", F.col("score").alias("trusted_note"), "plain_note", "reviewers")
 
 
 # ---------------------------------------------------------------- steady periods

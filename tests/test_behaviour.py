@@ -74,6 +74,14 @@ def test_trusted_ratings_equal_a_plain_loop(spark, folder, out):
     assert kept == pytest.approx(trust, abs=1e-4)
 
 
+def test_rounds_of_trust_shuffle_numbers_not_keys(spark, folder, out, monkeypatch):
+    settle, seen = behaviour.settle_scores, []
+    monkeypatch.setattr(behaviour, "settle_scores", lambda ratings, root: seen.append(ratings) or settle(ratings, root))
+    result = behaviour.trusted_ratings(spark, folder, out)
+    assert dict(seen[0].dtypes) == {"reviewerID": "bigint", "asin": "bigint", "rating": "double"}
+    assert dict(result.dtypes)["asin"] == "string"
+
+
 def cost(ratings, starts, penalty):
     total = 0.0
     for a, b in zip(starts, [*starts[1:], len(ratings)]):
